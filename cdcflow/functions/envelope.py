@@ -68,6 +68,15 @@ def decode(records: DataFrame) -> DataFrame:
     )
 
 
+def with_member_text(changes: DataFrame) -> DataFrame:
+    """Add ``cols_text``: each member's JSON text (numbers as the parser reads them).
+
+    Costs a second parse of the value; used where numbers must read as written.
+    """
+    text = F.from_json(F.col("value").cast("string"), f"struct<{COLUMNS}:map<string,string>>")
+    return changes.withColumn("cols_text", F.when(F.col("cols").isNotNull(), text[COLUMNS]))
+
+
 def decoded_messages(records: DataFrame) -> DataFrame:
     """Decodable records and tombstones; corrupt records removed."""
     return decode(records).where(~F.col("corrupt"))

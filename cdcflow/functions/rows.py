@@ -73,18 +73,23 @@ def sorted_by_key(items: Column, key_field: str = "k") -> Column:
     )
 
 
-def json_type(value: Column) -> Column:
+def json_type(value: Column, text: Column | None = None) -> Column:
     """JSON form of a variant value: string, integer, decimal, boolean or null.
 
-    An integer is a number written without fraction or exponent; a number too
-    large for BIGINT arrives as a DECIMAL with scale 0 and still counts as one.
+    An integer is a number written without fraction or exponent. Variant keeps
+    numbers by value (``1881.0`` becomes a scale-0 decimal), so when the member's
+    JSON text is given it decides between integer and decimal.
     """
     t = F.schema_of_variant(value)
+    numeric = t.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | t.startswith("DECIMAL")
+    if text is not None:
+        is_int = text.rlike(r"^-?[0-9]+$")
+    else:
+        is_int = t.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | t.rlike(r"^DECIMAL\(\d+,0\)$")
     return (
         F.when(t == "STRING", "string")
-        .when(t.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), "integer")
-        .when(t.rlike(r"^DECIMAL\(\d+,0\)$"), "integer")
-        .when(t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT"), "decimal")
+        .when(numeric & is_int, "integer")
+        .when(numeric, "decimal")
         .when(t == "BOOLEAN", "boolean")
         .when(t == "VOID", "null")
         .when(t.startswith("OBJECT"), "object")
@@ -93,10 +98,14 @@ def json_type(value: Column) -> Column:
     )
 
 
-def value_text(value: Column) -> Column:
-    """A variant value as text: strings unquoted, other values as JSON, null as NULL."""
+def value_text(value: Column, text: Column | None = None) -> Column:
+    """A variant value as text: strings unquoted, null as NULL, other values as JSON.
+
+    ``text``, the member's JSON text, is preferred for numbers so they read as written.
+    """
+    other = F.to_json(value) if text is None else F.coalesce(text, F.to_json(value))
     return (
         F.when(F.is_variant_null(value), F.lit(None).cast("string"))
         .when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
-        .otherwise(F.to_json(value))
+        .otherwise(other)
     )

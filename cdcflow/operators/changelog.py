@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from cdcflow.functions.envelope import COMMIT, DELETE
 
 # Columns carried from a change frame into a current table.
-TABLE_COLUMNS = ["table", "topic", "partition", "key", "offset", "timestamp", "operation", "primary_keys", "source_ms", "cols"]
+TABLE_COLUMNS = ["table", "topic", "partition", "key", "offset", "timestamp", "operation", "primary_keys", "source_ms", "cols", "cols_text"]
 
 
 def is_op(name: str) -> Column:

@@ -127,17 +127,25 @@ def dangling_links(spark: SparkSession, logs_dir: str) -> DataFrame:
 
 def project_columns(spark: SparkSession, logs_dir: str, table: str = PERSONS) -> DataFrame:
     """One row per live key and present member: name, JSON type and value as text."""
-    current = LogFolder(spark, logs_dir).current(table)
-    e = current.select("key", F.explode("cols").alias("name", "v"))
-    return e.select("key", "name", R.json_type(F.col("v")).alias("type"), R.value_text(F.col("v")).alias("value"))
+    from cdcflow.functions.envelope import with_member_text
+    from cdcflow.operators.changelog import current_table
+
+    logs = LogFolder(spark, logs_dir)
+    current = current_table(with_member_text(logs.changes(table)))
+    e = current.select("key", "cols_text", F.explode("cols").alias("name", "v"))
+    text = F.col("cols_text")[F.col("name")]
+    return e.select("key", "name", R.json_type(F.col("v"), text).alias("type"),
+                    R.value_text(F.col("v"), text).alias("value"))
 
 
 def infer_column_types(spark: SparkSession, logs_dir: str) -> DataFrame:
     """Per log, member name and JSON type: the number of messages carrying that pair."""
+    from cdcflow.functions.envelope import with_member_text
     from cdcflow.plans.changes import decoded_messages
 
-    d = decoded_messages(spark, logs_dir).where(~F.col("tombstone"))
-    e = d.select("table", F.explode("cols").alias("name", "v"))
-    return e.groupBy("table", "name", R.json_type(F.col("v")).alias("type")).agg(
+    d = with_member_text(decoded_messages(spark, logs_dir).where(~F.col("tombstone")))
+    e = d.select("table", "cols_text", F.explode("cols").alias("name", "v"))
+    text = F.col("cols_text")[F.col("name")]
+    return e.groupBy("table", "name", R.json_type(F.col("v"), text).alias("type")).agg(
         F.count(F.lit(1)).alias("messages")
     )

@@ -11,7 +11,7 @@ from cdcflow.functions import rows as R
 from cdcflow.functions.envelope import COMMIT, DELETE, decode
 from cdcflow.plans.tables import LogFolder
 from cdcflow.session import run_dir
-from cdcflow.sources.logs import ENTITY_LOGS, LOG_SCHEMA, RECORD_ID, log_path, union_all
+from cdcflow.sources.logs import ENTITY_LOGS, RECORD_ID, log_path, stream_log, union_all
 
 CHANGE_COLUMNS = ["table", "topic", "partition", "offset", "key", "operation", "source_ms", "tombstone", "row"]
 QUARANTINE_COLUMNS = ["table", "topic", "partition", "offset", "key", "value"]
@@ -49,12 +49,7 @@ def ingest_stream(spark: SparkSession, sources: Mapping[str, str], target: str,
     state kept in the checkpoint, so a record seen in two loads is written once.
     Returns the started query.
     """
-    frames = []
-    for table, path in sources.items():
-        reader = spark.readStream.schema(LOG_SCHEMA)
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        frames.append(reader.parquet(path).select(F.lit(table).alias("table"), *LOG_SCHEMA.fieldNames()))
+    frames = [stream_log(spark, path, table, max_files_per_trigger) for table, path in sources.items()]
     records = union_all(frames).dropDuplicates(["table", *RECORD_ID])
     decoded = decode(records)
     writer = (

@@ -61,7 +61,7 @@ def current_rosters(spark: SparkSession, logs_dir: str) -> DataFrame:
 
 
 def _stored_and_batch(logs: LogFolder) -> DataFrame:
-    lists = logs.lists(ROSTERS).where(F.col("key").isNotNull() & ~F.col("corrupt"))
+    lists = decoded_lists(logs).where(F.col("key").isNotNull())
     return L.latest_two(lists)
 
 

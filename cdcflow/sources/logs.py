@@ -109,3 +109,32 @@ def topic_namespace(topic: Column) -> tuple[Column, Column, Column]:
         F.regexp_extract(topic, pattern, 2),
         F.regexp_extract(topic, pattern, 3),
     )
+
+
+def _is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` names a single file, on any Hadoop-supported file system."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isFile()
+
+
+def stream_log(spark: SparkSession, path: str, table: str | None = None,
+               max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read a log as a stream from its earliest file, with the declared broker schema.
+
+    A folder is watched for new files. A log stored as one file is read from
+    its parent folder with a file-name filter, since the file source watches
+    folders.
+    """
+    reader = spark.readStream.schema(LOG_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if _is_file(spark, path):
+        parent, _, name = path.rstrip("/").rpartition("/")
+        df = reader.option("pathGlobFilter", name).parquet(parent)
+    else:
+        df = reader.parquet(path)
+    if table is not None:
+        df = df.select(F.lit(table).alias("table"), *LOG_SCHEMA.fieldNames())
+    return df
