@@ -53,7 +53,9 @@ def decode(records: DataFrame) -> DataFrame:
 
     Adds ``tombstone``, ``corrupt``, ``operation``, ``source_ms``,
     ``primary_keys`` and ``cols`` (the row as a column bag). Message fields are
-    NULL for tombstones and corrupt records. ``value`` is kept for the quarantine.
+    NULL for tombstones and corrupt records. ``value`` keeps the raw bytes of
+    corrupt records only (for the quarantine), so shuffles of decoded records
+    do not carry each payload twice.
     """
     env = parse_value(F.col("value"))
     staged = records.withColumn("_env", env)
@@ -63,18 +65,19 @@ def decode(records: DataFrame) -> DataFrame:
         F.col("value").isNull().alias("tombstone"),
         *[c.alias(n) for n, c in fields.items()],
     )
-    return out.withColumn(
-        "corrupt", F.col("value").isNotNull() & F.col("cols").isNull()
-    )
+    corrupt = F.col("value").isNotNull() & F.col("cols").isNull()
+    return out.withColumn("corrupt", corrupt).withColumn("value", F.when(F.col("corrupt"), F.col("value")))
 
 
-def with_member_text(changes: DataFrame) -> DataFrame:
-    """Add ``cols_text``: each member's JSON text (numbers as the parser reads them).
+def with_member_text(records: DataFrame) -> DataFrame:
+    """Add ``cols_text`` to raw log records: each member's JSON text.
 
-    Costs a second parse of the value; used where numbers must read as written.
+    Numbers keep the form the parser reads (``1881.0`` stays a decimal). Costs
+    a second parse of the value; used before ``decode`` where numbers must read
+    as written.
     """
     text = F.from_json(F.col("value").cast("string"), f"struct<{COLUMNS}:map<string,string>>")
-    return changes.withColumn("cols_text", F.when(F.col("cols").isNotNull(), text[COLUMNS]))
+    return records.withColumn("cols_text", text[COLUMNS])
 
 
 def decoded_messages(records: DataFrame) -> DataFrame:
@@ -113,7 +116,8 @@ def decode_list(records: DataFrame) -> DataFrame:
     """Decode a list log: ``elements`` is an array of envelope structs.
 
     A NULL value gives an empty list. A value that is not UTF-8 JSON of an array
-    whose elements are objects with a ``Columns`` object is corrupt.
+    whose elements are objects with a ``Columns`` object is corrupt; ``value``
+    keeps the raw bytes of corrupt records only.
     """
     arr = F.try_variant_get(parse_value(F.col("value")), "$", "array<variant>")
     staged = records.withColumn("_arr", arr)
@@ -130,12 +134,13 @@ def decode_list(records: DataFrame) -> DataFrame:
     staged = staged.withColumn("_el", elements)
     valid = F.col("_el").isNotNull() & F.forall(F.col("_el"), lambda e: e["cols"].isNotNull())
     empty = F.array().cast(staged.schema["_el"].dataType.simpleString())
-    return staged.select(
+    out = staged.select(
         *records.columns,
         F.col("value").isNull().alias("tombstone"),
         (F.col("value").isNotNull() & ~F.coalesce(valid, F.lit(False))).alias("corrupt"),
         F.when(F.col("value").isNull(), empty).when(valid, F.col("_el")).alias("elements"),
     )
+    return out.withColumn("value", F.when(F.col("corrupt"), F.col("value")))
 
 
 def encode_list(elements: Column, pretty: bool = True) -> Column:

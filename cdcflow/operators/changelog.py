@@ -57,20 +57,26 @@ def change_stream(changes: DataFrame) -> DataFrame:
 
 
 def _latest(changes: DataFrame, partition_by: list[str]) -> DataFrame:
-    keep = [c for c in TABLE_COLUMNS if c in changes.columns] + ["tombstone"]
-    w = Window.partitionBy(*partition_by).orderBy(F.col("offset").desc())
+    """Highest-offset valid record per key; keys with only corrupt records drop out.
+
+    Corrupt records are ranked last inside the window instead of being filtered
+    before it: a filter there would be pushed below the JSON parse and parse
+    every value a second time.
+    """
+    keep = [c for c in TABLE_COLUMNS if c in changes.columns] + ["tombstone", "corrupt"]
+    rank = F.when(~F.col("corrupt"), F.col("offset"))
+    w = Window.partitionBy(*partition_by).orderBy(rank.desc_nulls_last())
     return (
         changes.select(*keep)
         .withColumn("_rn", F.row_number().over(w))
-        .where(F.col("_rn") == 1)
-        .drop("_rn")
+        .where((F.col("_rn") == 1) & ~F.col("corrupt"))
+        .drop("_rn", "corrupt")
     )
 
 
 def latest_by_key(changes: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
     """Last message per key whatever its operation; a trailing tombstone removes the key."""
-    valid = changes.where(F.col("key").isNotNull() & ~F.col("corrupt"))
-    latest = _latest(valid, partition_by or ["key"])
+    latest = _latest(changes.where(F.col("key").isNotNull()), partition_by or ["key"])
     return latest.where(~F.col("tombstone")).drop("tombstone")
 
 
@@ -88,15 +94,16 @@ def current_table(
     ``deletes="remove"``: a DELETE as latest record removes the key;
     ``deletes="keep"`` keeps it as a live row with the DELETE message's columns.
     A tombstone always removes the key. Any other operation, NULL included, is
-    an upsert.
+    an upsert. Corrupt records and NULL keys never count.
     """
     if commits not in ("hide", "skip"):
         raise ValueError("commits must be 'hide' or 'skip'")
     if deletes not in ("remove", "keep"):
         raise ValueError("deletes must be 'remove' or 'keep'")
-    valid = changes.where(F.col("key").isNotNull() & ~F.col("corrupt"))
+    valid = changes.where(F.col("key").isNotNull())
     if commits == "skip":
-        valid = valid.where(~is_op(COMMIT))
+        # A COMMIT marker is ranked like a corrupt record: it never wins.
+        valid = valid.withColumn("corrupt", F.col("corrupt") | is_op(COMMIT))
     latest = _latest(valid, partition_by or ["key"])
     dead = F.col("tombstone")
     if commits == "hide":

@@ -59,7 +59,7 @@ def anonymize(spark: SparkSession, logs_dir: str, now: str = DEFAULT_NOW, salt:
 
 def masked_log(logs: LogFolder, log: str, now: str, salt: str, keep: Sequence[str]) -> DataFrame:
     """Distinct records with non-NULL keys of one log, masked; corrupt records excluded."""
-    changes = decode(distinct_records(logs.raw(log))).where(F.col("key").isNotNull() & ~F.col("corrupt"))
+    changes = distinct_records(decode(logs.raw(log))).where(F.col("key").isNotNull() & ~F.col("corrupt"))
     return anonymize_changes(changes, log, now, salt, keep)
 
 
@@ -76,7 +76,7 @@ def write_masked_logs(spark: SparkSession, logs: LogFolder, target: str, keeps:
         out = m.select("key", encode_value(m).alias("value"), "topic", "partition", "offset", "timestamp")
         paths[log] = f"{target}/{log}.parquet"
         write_log_copy(out, paths[log])
-        bad = decode(distinct_records(logs.raw(log))).where(F.col("corrupt"))
+        bad = distinct_records(decode(logs.raw(log)).where(F.col("corrupt")))
         bad.select("table", "topic", "partition", "offset", "key", "value").write.mode("overwrite").parquet(
             f"{target}/quarantine/{log}"
         )

@@ -23,7 +23,9 @@ RECORD_COLUMNS = ["table", "topic", "partition", "offset", "key"]
 
 
 def _distinct_changes(logs: LogFolder, table: str) -> DataFrame:
-    return decode(distinct_records(logs.raw(table)))
+    """Decoded records, each once. Decoding comes first so that filters on the
+    decoded fields stay above the de-duplication and never re-parse values."""
+    return distinct_records(decode(logs.raw(table)))
 
 
 def read_all_logs(spark: SparkSession, logs_dir: str, tables=ALL_LOGS) -> DataFrame:
@@ -48,8 +50,8 @@ def decode_messages(spark: SparkSession, logs_dir: str) -> DataFrame:
 def quarantine(spark: SparkSession, logs_dir: str, entity_logs=ENTITY_LOGS, list_logs=LIST_LOGS) -> DataFrame:
     """Distinct records whose value is present but cannot be decoded."""
     logs = LogFolder(spark, logs_dir)
-    frames = [decode(distinct_records(logs.raw(t))) for t in entity_logs]
-    frames += [decode_list(distinct_records(logs.raw(t))) for t in list_logs]
+    frames = [distinct_records(decode(logs.raw(t))) for t in entity_logs]
+    frames += [distinct_records(decode_list(logs.raw(t))) for t in list_logs]
     cols = [*RECORD_COLUMNS, "value"]
     return union_all([f.where(F.col("corrupt")).select(*cols) for f in frames])
 

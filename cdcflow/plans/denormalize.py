@@ -77,7 +77,7 @@ def _quarantine_of(spark, logs: LogFolder, tables, target: str) -> None:
     from cdcflow.sources.logs import distinct_records, union_all
     from cdcflow.sources.sinks import write_snapshot
 
-    frames = [decode(distinct_records(logs.raw(t))).where(F.col("corrupt"))
+    frames = [distinct_records(decode(logs.raw(t)).where(F.col("corrupt")))
               .select("table", "topic", "partition", "offset", "key", "value") for t in tables]
     write_snapshot(union_all(frames), target)
 

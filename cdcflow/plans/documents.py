@@ -82,12 +82,16 @@ def publish_lists(lists: DataFrame, target: str, topic, primary_key: str,
 
 
 def latest_lists(lists: DataFrame) -> DataFrame:
-    """Latest decoded list per (topic, key) of a list log."""
-    w = Window.partitionBy("topic", "key").orderBy(F.col("offset").desc())
+    """Latest decoded list per (topic, key) of a list log; corrupt records never count.
+
+    Corrupt records are ranked last rather than filtered first, so the JSON is
+    parsed once.
+    """
+    w = Window.partitionBy("topic", "key").orderBy(F.when(~F.col("corrupt"), F.col("offset")).desc_nulls_last())
     return (
-        lists.where(F.col("key").isNotNull() & ~F.col("corrupt"))
+        lists.where(F.col("key").isNotNull())
         .withColumn("_rn", F.row_number().over(w))
-        .where(F.col("_rn") == 1)
+        .where((F.col("_rn") == 1) & ~F.col("corrupt"))
         .select("topic", "key", "offset", "elements")
     )
 

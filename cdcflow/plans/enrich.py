@@ -127,11 +127,11 @@ def dangling_links(spark: SparkSession, logs_dir: str) -> DataFrame:
 
 def project_columns(spark: SparkSession, logs_dir: str, table: str = PERSONS) -> DataFrame:
     """One row per live key and present member: name, JSON type and value as text."""
-    from cdcflow.functions.envelope import with_member_text
+    from cdcflow.functions.envelope import decode, with_member_text
     from cdcflow.operators.changelog import current_table
 
     logs = LogFolder(spark, logs_dir)
-    current = current_table(with_member_text(logs.changes(table)))
+    current = current_table(decode(with_member_text(logs.raw(table))))
     e = current.select("key", "cols_text", F.explode("cols").alias("name", "v"))
     text = F.col("cols_text")[F.col("name")]
     return e.select("key", "name", R.json_type(F.col("v"), text).alias("type"),
@@ -140,10 +140,12 @@ def project_columns(spark: SparkSession, logs_dir: str, table: str = PERSONS) ->
 
 def infer_column_types(spark: SparkSession, logs_dir: str) -> DataFrame:
     """Per log, member name and JSON type: the number of messages carrying that pair."""
-    from cdcflow.functions.envelope import with_member_text
-    from cdcflow.plans.changes import decoded_messages
+    from cdcflow.functions.envelope import decode, with_member_text
+    from cdcflow.sources.logs import ENTITY_LOGS, distinct_records, union_all
 
-    d = with_member_text(decoded_messages(spark, logs_dir).where(~F.col("tombstone")))
+    logs = LogFolder(spark, logs_dir)
+    frames = [distinct_records(decode(with_member_text(logs.raw(t)))) for t in ENTITY_LOGS]
+    d = union_all(frames).where(~F.col("tombstone") & ~F.col("corrupt"))
     e = d.select("table", "cols_text", F.explode("cols").alias("name", "v"))
     text = F.col("cols_text")[F.col("name")]
     return e.groupBy("table", "name", R.json_type(F.col("v"), text).alias("type")).agg(

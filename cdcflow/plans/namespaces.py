@@ -37,7 +37,7 @@ def namespaced_source(spark: SparkSession, logs_dir: str, tenant: str = "KNV", d
     if form == "table":
         out = C.current_table(decode(raw))
     elif form == "stream":
-        out = C.change_stream(decode(distinct_records(raw)))
+        out = C.change_stream(distinct_records(decode(raw)))
     else:
         raise ValueError("form must be 'table' or 'stream'")
     return out.select("topic", "key", "offset", R.row_json("cols").alias("row"))

@@ -26,7 +26,7 @@ def _members_json(elements):
 
 def decoded_lists(logs: LogFolder, table: str = ROSTERS) -> DataFrame:
     """Distinct, decodable records of a list log; a NULL value is an empty list."""
-    return decode_list(distinct_records(logs.raw(table))).where(~F.col("corrupt"))
+    return distinct_records(decode_list(logs.raw(table))).where(~F.col("corrupt"))
 
 
 def decode_message_lists(spark: SparkSession, logs_dir: str) -> DataFrame:
