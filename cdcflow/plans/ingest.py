@@ -62,11 +62,11 @@ def ingest_stream(spark: SparkSession, sources: Mapping[str, str], target: str,
 
 
 def read_change_tables(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(f"{target}/changes").drop("load")
+    return spark.read.parquet(f"{target}/changes").select(*CHANGE_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(f"{target}/quarantine").drop("load")
+    return spark.read.parquet(f"{target}/quarantine").select(*QUARANTINE_COLUMNS)
 
 
 def ingest_change_logs(spark: SparkSession, logs_dir: str, target: str | None = None,
