@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cdcflow.functions.rows import ROW_TYPE
 
@@ -27,6 +28,16 @@ PRIMARY_KEYS = "PrimaryKeys"
 # from a published list log keep each child's identity.
 ELEMENT_KEY = "Key"
 
+# The declared envelope of one change: the row as a column bag plus three typed members.
+ENVELOPE_SCHEMA = T.StructType(
+    [
+        T.StructField(COLUMNS, T.MapType(T.StringType(), T.VariantType()), True),
+        T.StructField(TIMESTAMP, T.LongType(), True),
+        T.StructField(OPERATION, T.StringType(), True),
+        T.StructField(PRIMARY_KEYS, T.ArrayType(T.StringType()), True),
+    ]
+)
+
 # Operation values with a meaning of their own; anything else is an upsert.
 UPDATE = "UPDATE"
 DELETE = "DELETE"
@@ -49,21 +60,28 @@ def envelope_fields(env: Column) -> dict[str, Column]:
 
 
 def decode(records: DataFrame) -> DataFrame:
-    """Decode a log frame into a change frame.
+    """Decode a log frame into a change frame with the declared envelope schema.
 
     Adds ``tombstone``, ``corrupt``, ``operation``, ``source_ms``,
     ``primary_keys`` and ``cols`` (the row as a column bag). Message fields are
-    NULL for tombstones and corrupt records. ``value`` keeps the raw bytes of
-    corrupt records only (for the quarantine), so shuffles of decoded records
-    do not carry each payload twice.
+    NULL for tombstones and corrupt records. A value is corrupt unless it is
+    UTF-8 JSON of an object whose ``Columns`` member is an object with distinct
+    member names. ``value`` keeps the raw bytes of corrupt records only (for
+    the quarantine), so shuffles of decoded records do not carry each payload
+    twice.
     """
-    env = parse_value(F.col("value"))
-    staged = records.withColumn("_env", env)
-    fields = envelope_fields(F.col("_env"))
+    text = F.when(F.is_valid_utf8(F.col("value")), F.col("value").cast("string"))
+    staged = records.withColumn("_env", F.from_json(text, ENVELOPE_SCHEMA))
+    env = F.col("_env")
+    names = F.map_keys(env[COLUMNS])
+    cols = F.when(F.size(names) == F.size(F.array_distinct(names)), env[COLUMNS])
     out = staged.select(
         *records.columns,
         F.col("value").isNull().alias("tombstone"),
-        *[c.alias(n) for n, c in fields.items()],
+        env[OPERATION].alias("operation"),
+        env[TIMESTAMP].alias("source_ms"),
+        env[PRIMARY_KEYS].alias("primary_keys"),
+        cols.alias("cols"),
     )
     corrupt = F.col("value").isNotNull() & F.col("cols").isNull()
     return out.withColumn("corrupt", corrupt).withColumn("value", F.when(F.col("corrupt"), F.col("value")))
