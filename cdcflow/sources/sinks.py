@@ -19,8 +19,12 @@ from cdcflow.sources.logs import LOG_SCHEMA
 PUBLISHED_SCHEMA = T.StructType(LOG_SCHEMA.fields + [T.StructField("publication", T.LongType(), True)])
 
 # Offsets of one publication start at publication * OFFSET_STRIDE, so a key's
-# records of later publications always carry higher offsets.
-OFFSET_STRIDE = 10_000_000_000
+# records of later publications always carry higher offsets. Within a
+# publication, each broker partition is numbered in SPREAD_LIMIT hash buckets of
+# up to 2**32 records each, so numbering runs in many tasks at once.
+OFFSET_STRIDE = 2**40
+BUCKET_STRIDE = 2**32
+SPREAD_LIMIT = OFFSET_STRIDE // BUCKET_STRIDE
 
 
 def write_snapshot(df: DataFrame, target: str) -> None:
@@ -34,26 +38,34 @@ def publish_log(
     topic: Column | str,
     publication: int = 1,
     partitions: int = 6,
+    spread: int = 64,
 ) -> None:
     """Publish ``key``/``value`` rows as a keyed log under ``topic``.
 
-    Records are spread over ``partitions`` broker partitions by key hash; within
-    a partition, offsets follow key order, so a rerun produces identical offsets.
-    Raise ``partitions`` with the data: each one is numbered by a single task.
+    Records are spread over ``partitions`` broker partitions by key hash. Each
+    partition is numbered in ``spread`` hash buckets in parallel, offsets
+    following key order within a bucket, so a rerun produces identical offsets
+    and offsets stay unique within (topic, partition).
     """
+    if not 0 < spread <= SPREAD_LIMIT:
+        raise ValueError(f"spread must be between 1 and {SPREAD_LIMIT}")
+    if not 0 < publication < 2**63 // OFFSET_STRIDE:
+        raise ValueError("publication out of range")
     topic_c = F.lit(topic) if isinstance(topic, str) else topic
     staged = df.select(
         "key",
         F.col("value").cast("binary").alias("value"),
         topic_c.alias("topic"),
         F.pmod(F.hash(F.col("key")), F.lit(partitions)).cast("int").alias("partition"),
+        F.pmod(F.xxhash64(F.col("key")), F.lit(spread)).alias("_bucket"),
     )
-    w = Window.partitionBy("topic", "partition").orderBy(F.col("key").asc_nulls_first())
+    w = Window.partitionBy("topic", "partition", "_bucket").orderBy(F.col("key").asc_nulls_first())
+    offset = F.lit(publication * OFFSET_STRIDE) + F.col("_bucket") * F.lit(BUCKET_STRIDE) + F.row_number().over(w)
     out = staged.select(
         "key",
         "value",
         "partition",
-        (F.lit(publication * OFFSET_STRIDE) + F.row_number().over(w)).cast("bigint").alias("offset"),
+        offset.cast("bigint").alias("offset"),
         F.current_timestamp().alias("timestamp"),
         "topic",
         F.lit(publication).cast("bigint").alias("publication"),

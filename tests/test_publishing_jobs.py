@@ -154,3 +154,28 @@ def test_namespaced_source(spark, folder):
 def test_flagship_counts_match_person_rows(spark, folder):
     docs = D.denormalize_persons(spark, folder)
     assert docs.count() == len(M.current(folder, "person_log"))
+
+
+def test_published_offsets(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from cdcflow.sources.sinks import publish_log, read_published
+
+    target = str(tmp_path / "log")
+    df = spark.range(5000).select(F.concat(F.lit("k"), F.col("id").cast("string")).alias("key"),
+                                  F.col("id").cast("string").alias("value"))
+    publish_log(df, target, "t", publication=1)
+    publish_log(df, target, "t", publication=1)
+    publish_log(df.where("id < 10"), target, "t", publication=2)
+    rows = read_published(spark, target, "t").collect()
+    assert len(rows) == 5010
+    ids = {(r["partition"], r["offset"]) for r in rows}
+    assert len(ids) == len(rows)
+    latest = {}
+    for r in rows:
+        latest.setdefault(r["key"], []).append(r["offset"])
+    assert all(len(v) == 2 and max(v) >= 2**41 for k, v in latest.items() if int(k[1:]) < 10)
+    again = str(tmp_path / "again")
+    publish_log(df, again, "t", publication=1)
+    assert {(r["key"], r["offset"]) for r in read_published(spark, again).collect()} == \
+        {(r["key"], r["offset"]) for r in rows if r["offset"] < 2**41}
