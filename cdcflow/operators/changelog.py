@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from cdcflow.functions.envelope import COMMIT, DELETE
 
-# Columns carried from a change frame into a current table.
-TABLE_COLUMNS = ["table", "topic", "partition", "key", "offset", "timestamp", "operation", "primary_keys", "source_ms", "cols", "cols_text"]
+# Columns of a change frame that a current table does not carry: the raw bytes
+# (kept only for the quarantine) and the flags consumed by the window.
+NOT_CARRIED = {"value", "tombstone", "corrupt"}
 
 
 def is_op(name: str) -> Column:
@@ -61,9 +62,10 @@ def _latest(changes: DataFrame, partition_by: list[str]) -> DataFrame:
 
     Corrupt records are ranked last inside the window instead of being filtered
     before it: a filter there would be pushed below the JSON parse and parse
-    every value a second time.
+    every value a second time. Every other column of the input is carried, so
+    callers can slim rows (derive flags, drop large members) before the shuffle.
     """
-    keep = [c for c in TABLE_COLUMNS if c in changes.columns] + ["tombstone", "corrupt"]
+    keep = [c for c in changes.columns if c not in NOT_CARRIED] + ["tombstone", "corrupt"]
     rank = F.when(~F.col("corrupt"), F.col("offset"))
     w = Window.partitionBy(*partition_by).orderBy(rank.desc_nulls_last())
     return (

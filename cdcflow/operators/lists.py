@@ -69,15 +69,30 @@ def latest_two(records: DataFrame, key: str = "key") -> DataFrame:
     )
 
 
+def has_data(data_field: str = "data") -> Column:
+    """The member is present and not JSON null."""
+    v = F.col("cols").getItem(data_field)
+    return v.isNotNull() & ~F.is_variant_null(v)
+
+
+def slim_documents(changes: DataFrame, type_field: str = "objecttype", owner_field: str = "objectid",
+                   data_field: str = "data") -> DataFrame:
+    """Change frame of documents reduced to owner and type plus a ``has_data`` flag.
+
+    Applied before the latest-per-key shuffle so large payloads never travel.
+    """
+    return changes.withColumn("has_data", F.coalesce(has_data(data_field), F.lit(False))).withColumn(
+        "cols", F.map_filter("cols", lambda k, v: k.isin(type_field, owner_field))
+    )
+
+
 def documents_of_type(documents: DataFrame, type_: str, type_field: str = "objecttype",
                       owner_field: str = "objectid", data_field: str = "data") -> DataFrame:
     """Current documents of one type (exact match) with data, grouped per owner id.
 
-    Output: parent, child_keys, rows, n.
+    ``documents`` may be slimmed (see ``slim_documents``). Output: parent,
+    child_keys, rows, n.
     """
-    kept = documents.where(
-        (R.member("cols", type_field) == F.lit(type_))
-        & F.col("cols").getItem(data_field).isNotNull()
-        & ~F.coalesce(F.is_variant_null(F.col("cols").getItem(data_field)), F.lit(True))
-    )
+    data = F.col("has_data") if "has_data" in documents.columns else has_data(data_field)
+    kept = documents.where((R.member("cols", type_field) == F.lit(type_)) & data)
     return group_to_list(rekey(kept, owner_field))

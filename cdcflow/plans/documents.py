@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cdcflow.functions import rows as R
 from cdcflow.functions.envelope import decode_list, encode_list, rows_to_elements
-from cdcflow.operators.lists import documents_of_type
+from cdcflow.operators.lists import documents_of_type, slim_documents
 from cdcflow.plans.tables import LogFolder
 from cdcflow.session import run_dir
 from cdcflow.sources.sinks import publish_log, read_published
@@ -44,9 +44,15 @@ def documents_per_owner(logs: LogFolder, type_: str) -> DataFrame:
     return documents_of_type(logs.current(DOCUMENTS), type_, TYPE, OWNER, DATA)
 
 
+def document_ids_per_owner(logs: LogFolder, type_: str) -> DataFrame:
+    """Like ``documents_per_owner`` but without the document rows, so payloads never shuffle."""
+    current = logs.current(DOCUMENTS, prepare=lambda d: slim_documents(d, TYPE, OWNER, DATA))
+    return documents_of_type(current, type_, TYPE, OWNER, DATA)
+
+
 def documents_of_one_type(spark: SparkSession, logs_dir: str, type_: str = "photo") -> DataFrame:
     """Current documents of one type (exact match) with data, listed per owner id."""
-    g = documents_per_owner(LogFolder(spark, logs_dir), type_)
+    g = document_ids_per_owner(LogFolder(spark, logs_dir), type_)
     return g.select(F.col("parent").alias("objectid"), F.col("child_keys").alias("document_ids"),
                     F.col("n").cast("int").alias("document_count"))
 
@@ -56,8 +62,12 @@ def document_lists_by_type(current: DataFrame) -> DataFrame:
 
     Output: objecttype, parent, child_keys, rows, n.
     """
-    data = F.col("cols").getItem(DATA)
-    kept = current.where(data.isNotNull() & ~F.is_variant_null(data)).select(
+    if "has_data" in current.columns:
+        data = F.col("has_data")
+    else:
+        v = F.col("cols").getItem(DATA)
+        data = v.isNotNull() & ~F.is_variant_null(v)
+    kept = current.where(data).select(
         R.member("cols", TYPE).alias("objecttype"), R.member("cols", OWNER).alias("parent"),
         F.col("key").alias("child_key"), "cols",
     ).where(F.col("objecttype").isNotNull() & F.col("parent").isNotNull())

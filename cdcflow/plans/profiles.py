@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cdcflow.functions import rows as R
 from cdcflow.operators import joins as J
-from cdcflow.operators.lists import documents_of_type, group_to_list
+from cdcflow.operators.lists import documents_of_type, group_to_list, slim_documents
 from cdcflow.plans.denormalize import ADDRESS_MEMBER, ADDRESSES, LINKS, PERSON_ID, PERSONS
 from cdcflow.plans.enrich import GEOCODES, person_attributes
 from cdcflow.plans.tables import LogFolder
@@ -36,7 +36,7 @@ def profiles(logs: LogFolder) -> DataFrame:
     ).where(F.col("parent").isNotNull())
     lists = group_to_list(rekeyed).select(F.col("parent").alias("key"), F.col("rows").alias("_rows"), F.col("n").alias("_n"))
     attrs = person_attributes(logs).select(F.col("parent").alias("key"), "attrs")
-    photos = documents_of_type(logs.current(DOCUMENTS), PHOTO).select(
+    photos = documents_of_type(logs.current(DOCUMENTS, prepare=slim_documents), PHOTO).select(
         F.col("parent").alias("key"), F.col("child_keys").alias("_photos")
     )
     p = logs.current(PERSONS).select("key", F.col("cols").alias("_p"))

@@ -51,5 +51,10 @@ class LogFolder:
     def lists(self, table: str) -> DataFrame:
         return decode_list(self.raw(table))
 
-    def current(self, table: str, commits: str = "hide", deletes: str = "remove") -> DataFrame:
-        return current_table(self.changes(table), commits=commits, deletes=deletes)
+    def current(self, table: str, commits: str = "hide", deletes: str = "remove", prepare=None) -> DataFrame:
+        """Current table of one log. ``prepare`` maps the change frame before the
+        latest-per-key shuffle, e.g. to keep only the members a job needs."""
+        changes = self.changes(table)
+        if prepare is not None:
+            changes = prepare(changes)
+        return current_table(changes, commits=commits, deletes=deletes)
