@@ -179,3 +179,32 @@ def test_published_offsets(spark, tmp_path):
     publish_log(df, again, "t", publication=1)
     assert {(r["key"], r["offset"]) for r in read_published(spark, again).collect()} == \
         {(r["key"], r["offset"]) for r in rows if r["offset"] < 2**41}
+
+
+def test_log_quality(spark, folder):
+    import pyarrow.parquet as pq
+
+    from cdcflow.plans.quality import log_quality
+
+    got = {(r["table"], r["topic"]): r for r in log_quality(spark, folder).collect()}
+    want = {}
+    for t in M.ENTITY_LOGS:
+        rows = pq.read_table(f"{folder}/{t}.parquet").to_pylist()
+        live = M.current(folder, t)
+        latest = M.latest(folder, t)
+        for topic in {r["topic"] for r in rows}:
+            recs = [r for r in M.records(folder, t) if r["topic"] == topic]
+            dec = [M.decode(r["value"]) for r in recs]
+            want[(t, topic)] = dict(
+                records=sum(1 for r in rows if r["topic"] == topic), distinct_records=len(recs),
+                null_keys=sum(1 for r in recs if r["key"] is None),
+                tombstones=sum(1 for s, _ in dec if s == "tomb"), corrupt=sum(1 for s, _ in dec if s == "bad"),
+                commits=sum(1 for s, e in dec if s == "ok" and M.op_of(e) == "COMMIT"),
+                deletes=sum(1 for s, e in dec if s == "ok" and M.op_of(e) == "DELETE"),
+                keys=len({r["key"] for r in recs if r["key"] is not None}),
+                live_keys=sum(1 for k in live if latest[k][0]["topic"] == topic),
+            )
+    assert got.keys() == want.keys()
+    for k, w in want.items():
+        assert {c: got[k][c] for c in w} == w, k
+        assert got[k]["copies"] == w["records"] - w["distinct_records"]
