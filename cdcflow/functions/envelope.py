@@ -49,16 +49,6 @@ def parse_value(value: Column) -> Column:
     return F.when(F.is_valid_utf8(value), F.try_parse_json(value.cast("string")))
 
 
-def envelope_fields(env: Column) -> dict[str, Column]:
-    """Typed envelope members of a parsed envelope variant."""
-    return {
-        "operation": F.try_variant_get(env, f"$.{OPERATION}", "string"),
-        "source_ms": F.try_variant_get(env, f"$.{TIMESTAMP}", "bigint"),
-        "primary_keys": F.try_variant_get(env, f"$.{PRIMARY_KEYS}", "array<string>"),
-        "cols": F.try_variant_get(env, f"$.{COLUMNS}", ROW_TYPE),
-    }
-
-
 def decode(records: DataFrame) -> DataFrame:
     """Decode a log frame into a change frame with the declared envelope schema.
 
@@ -98,16 +88,6 @@ def with_member_text(records: DataFrame) -> DataFrame:
     return records.withColumn("cols_text", text[COLUMNS])
 
 
-def decoded_messages(records: DataFrame) -> DataFrame:
-    """Decodable records and tombstones; corrupt records removed."""
-    return decode(records).where(~F.col("corrupt"))
-
-
-def corrupt_records(records: DataFrame) -> DataFrame:
-    """Records whose value is present but cannot be decoded."""
-    return decode(records).where(F.col("corrupt"))
-
-
 def envelope_struct(cols: Column, source_ms: Column, operation: Column, primary_keys: Column) -> Column:
     return F.struct(
         cols.alias(COLUMNS),
@@ -127,9 +107,6 @@ def encode_value(changes: DataFrame) -> Column:
 
 # ---------------------------------------------------------------- list topics
 
-ELEMENT_TYPE = "variant"
-
-
 def decode_list(records: DataFrame) -> DataFrame:
     """Decode a list log: ``elements`` is an array of envelope structs.
 

@@ -23,10 +23,6 @@ def member(row: Column | str, name: str, type_: str = "string") -> Column:
     return F.try_variant_get(col_(row).getItem(name), "$", type_)
 
 
-def has_member(row: Column | str, name: str) -> Column:
-    return F.map_contains_key(col_(row), F.lit(name))
-
-
 def row_json(row: Column | str) -> Column:
     """Compact JSON text of a row."""
     return F.to_json(col_(row))

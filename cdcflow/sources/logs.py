@@ -62,17 +62,6 @@ def distinct_records(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(RECORD_ID)
 
 
-def read_logs(spark: SparkSession, logs_dir: str, tables: Iterable[str]) -> dict[str, DataFrame]:
-    """Open several logs of one folder, keyed by log name."""
-    return {t: read_log(spark, log_path(logs_dir, t), t) for t in tables}
-
-
-def read_distinct_logs(spark: SparkSession, logs_dir: str, tables: Iterable[str]) -> DataFrame:
-    """All records of several logs, each record once, with a ``table`` column."""
-    frames = [distinct_records(read_log(spark, log_path(logs_dir, t), t)) for t in tables]
-    return union_all(frames)
-
-
 def union_all(frames: list[DataFrame]) -> DataFrame:
     out = frames[0]
     for f in frames[1:]:
