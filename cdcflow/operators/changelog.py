@@ -90,8 +90,8 @@ def current_table(
 ) -> DataFrame:
     """Live row of every key.
 
-    ``commits="hide"``: a COMMIT as latest record removes the key (the original
-    behaviour, since markers are filtered after taking the latest message);
+    ``commits="hide"``: a COMMIT as latest record removes the key (markers are
+    filtered after taking the latest message, as a keyed table of the log does);
     ``commits="skip"`` drops markers first, so they never hide a row.
     ``deletes="remove"``: a DELETE as latest record removes the key;
     ``deletes="keep"`` keeps it as a live row with the DELETE message's columns.

@@ -52,7 +52,7 @@ def denormalize(logs: LogFolder, link_deletes: str = "remove") -> DataFrame:
     """Person documents from a folder of logs.
 
     ``link_deletes="keep"`` treats a DELETE message on the link and address logs
-    as a live row, as the original application publishes; persons always honour
+    as a live row (the legacy publication, which only honours person deletes); persons always honour
     DELETE.
     """
     persons = logs.current(PERSONS)
@@ -103,7 +103,7 @@ def denormalize_persons(spark, logs_dir: str, target: str | None = None, run_nam
 
 
 def denormalize_persons_keep_deletes(spark, logs_dir: str, target: str | None = None) -> DataFrame:
-    """The documents as the original publishes them: link and address DELETEs stay live."""
+    """The legacy documents: link and address DELETEs stay live, only person deletes remove."""
     return denormalize_job(spark, LogFolder(spark, logs_dir), target=target,
                            run_name="persondocument-keepdeletes", link_deletes="keep")
 

@@ -48,7 +48,7 @@ def _build(spark, changes):
         if op == "TOMB":
             value = None
         elif op == "JUNK":
-            value = b"\xff\xfe{not json"
+            value = b"\xff\xfe{not json"  # deliberately corrupted bytes, made up for the test
         elif op == "UPDATE@old":
             value = env({"id": "k", "v": v}, "UPDATE", ts=1)
         else:
@@ -112,7 +112,9 @@ def test_list_add_and_remove(spark):
     df = spark.createDataFrame([(["a", "b"], ["b"], ["a", "a", "b", "c", "c"], ["c"], ["a"], ["a"], None, ["a"])],
                                "s1 array<string>, b1 array<string>, s2 array<string>, b2 array<string>, "
                                "s3 array<string>, b3 array<string>, s4 array<string>, b4 array<string>")
-    ident = lambda e: e
+    def ident(e):
+        return e
+
     r = df.select(
         L.list_add(F.col("s1"), F.col("b1")).alias("add"),
         L.list_remove(F.col("s2"), F.col("b2"), ident).alias("r2"),
