@@ -208,3 +208,32 @@ def test_log_quality(spark, folder):
     for k, w in want.items():
         assert {c: got[k][c] for c in w} == w, k
         assert got[k]["copies"] == w["records"] - w["distinct_records"]
+
+
+def test_applying_a_batch_twice_changes_nothing(spark, folder):
+    from pyspark.sql import functions as F
+
+    from cdcflow.functions.envelope import decode
+    from cdcflow.plans.ingest import latest_changes, merge_state
+    from cdcflow.plans.tables import LogFolder
+
+    raw = LogFolder(spark, folder).raw("person_log")
+    cut = F.lit("2024-09-01T00:00:00Z").cast("timestamp")
+    state = latest_changes(decode(raw.where(F.col("timestamp") < cut)))
+    batch = latest_changes(decode(raw.where(F.col("timestamp") >= cut)))
+    once = merge_state(state, batch)
+    twice = merge_state(once, batch)
+    cols = ["table", "key", "offset", "live", "row"]
+    assert sorted(map(tuple, once.select(cols).collect())) == sorted(map(tuple, twice.select(cols).collect()))
+    # An older record arriving late never revives or overwrites a key.
+    late = merge_state(once, latest_changes(decode(raw.where(F.col("timestamp") < cut))))
+    assert sorted(map(tuple, late.select(cols).collect())) == sorted(map(tuple, once.select(cols).collect()))
+
+
+def test_write_log_rerun_writes_nothing_twice(spark, folder, tmp_path):
+    from cdcflow.sources.sinks import read_published
+
+    target = str(tmp_path / "published")
+    first = publish.write_log(spark, folder, target=target, publication=3).count()
+    publish.write_log(spark, folder, target=target, publication=3).count()
+    assert read_published(spark, target).count() == first
