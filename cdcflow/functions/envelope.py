@@ -52,26 +52,25 @@ def parse_value(value: Column) -> Column:
 def decode(records: DataFrame) -> DataFrame:
     """Decode a log frame into a change frame with the declared envelope schema.
 
-    Adds ``tombstone``, ``corrupt``, ``operation``, ``source_ms``,
-    ``primary_keys`` and ``cols`` (the row as a column bag). Message fields are
-    NULL for tombstones and corrupt records. A value is corrupt unless it is
-    UTF-8 JSON of an object whose ``Columns`` member is an object with distinct
-    member names. ``value`` keeps the raw bytes of corrupt records only (for
+    Each value is parsed once into a VARIANT, and every envelope member is read
+    with its declared type (``ENVELOPE_SCHEMA``). Adds ``tombstone``,
+    ``corrupt``, ``operation``, ``source_ms``, ``primary_keys`` and ``cols``
+    (the row as a column bag). Message fields are NULL for tombstones and
+    corrupt records. A value is corrupt unless it is UTF-8 JSON of an object
+    whose ``Columns`` member is an object with distinct member names. ``value`` keeps the raw bytes of corrupt records only (for
     the quarantine), so shuffles of decoded records do not carry each payload
     twice.
     """
-    text = F.when(F.is_valid_utf8(F.col("value")), F.col("value").cast("string"))
-    staged = records.withColumn("_env", F.from_json(text, ENVELOPE_SCHEMA))
-    env = F.col("_env")
-    names = F.map_keys(env[COLUMNS])
-    cols = F.when(F.size(names) == F.size(F.array_distinct(names)), env[COLUMNS])
+    staged = records.withColumn("_env", parse_value(F.col("value")))
+    typed = {f.name: F.try_variant_get(F.col("_env"), f"$.{f.name}", f.dataType.simpleString())
+             for f in ENVELOPE_SCHEMA.fields}
     out = staged.select(
         *records.columns,
         F.col("value").isNull().alias("tombstone"),
-        env[OPERATION].alias("operation"),
-        env[TIMESTAMP].alias("source_ms"),
-        env[PRIMARY_KEYS].alias("primary_keys"),
-        cols.alias("cols"),
+        typed[OPERATION].alias("operation"),
+        typed[TIMESTAMP].alias("source_ms"),
+        typed[PRIMARY_KEYS].alias("primary_keys"),
+        typed[COLUMNS].alias("cols"),
     )
     corrupt = F.col("value").isNotNull() & F.col("cols").isNull()
     return out.withColumn("corrupt", corrupt).withColumn("value", F.when(F.col("corrupt"), F.col("value")))
