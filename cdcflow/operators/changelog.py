@@ -126,6 +126,22 @@ def compact(records: DataFrame, partition_by: list[str] | None = None) -> DataFr
     )
 
 
+def filter_changes(changes: DataFrame, predicate: Column) -> DataFrame:
+    """Filter a change frame the way a filtered table behaves.
+
+    A message that does not meet ``predicate`` becomes a tombstone instead of
+    disappearing, so a key whose new version stops matching is retracted
+    downstream rather than left at its older, matching version. Stateless, so
+    it serves batch and streaming frames alike.
+    """
+    drop = ~F.col("tombstone") & ~F.col("corrupt") & ~F.coalesce(predicate, F.lit(False))
+    out = changes.withColumn("tombstone", F.col("tombstone") | drop)
+    for c in ("operation", "source_ms", "primary_keys", "cols"):
+        if c in changes.columns:
+            out = out.withColumn(c, F.when(~drop, F.col(c)))
+    return out
+
+
 def filter_table(table: DataFrame, predicate: Column) -> DataFrame:
     """Keep current rows meeting a predicate.
 

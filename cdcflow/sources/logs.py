@@ -100,6 +100,36 @@ def topic_namespace(topic: Column) -> tuple[Column, Column, Column]:
     )
 
 
+KAFKA_COLUMNS = [
+    F.col("key").cast("string").alias("key"),
+    F.col("value"),
+    F.col("topic"),
+    F.col("partition"),
+    F.col("offset"),
+    F.col("timestamp"),
+]
+
+
+def kafka_log(spark: SparkSession, bootstrap_servers: str, topics: str, streaming: bool = True,
+              **options: str) -> DataFrame:
+    """Read keyed logs from Kafka topics (comma-separated) in the same layout as Parquet logs.
+
+    Reads from the earliest offset; extra ``options`` pass through to the
+    connector. Needs the Spark Kafka connector on the classpath.
+    """
+    reader = spark.readStream if streaming else spark.read
+    reader = (reader.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
+              .option("subscribe", topics).option("startingOffsets", "earliest"))
+    for k, v in options.items():
+        reader = reader.option(k, v)
+    return reader.load().select(*KAFKA_COLUMNS)
+
+
+def kafka_sink_columns(df: DataFrame) -> DataFrame:
+    """``key``, ``value`` (NULL for tombstones) and ``topic`` as the Kafka sink expects them."""
+    return df.select(F.col("key").cast("string"), F.col("value").cast("binary"), F.col("topic"))
+
+
 def _is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` names a single file, on any Hadoop-supported file system."""
     jvm = spark.sparkContext._jvm

@@ -189,3 +189,21 @@ def test_list_envelopes_round_trip(spark):
     assert got == {1: (False, 2), 2: (False, 0), 3: (True, None), 4: (False, 0)}
     enc = d.where("offset = 1").select(encode_list(F.col("elements")).alias("v")).first()["v"]
     assert json.loads(enc) == json.loads(value)
+
+
+def test_filter_changes_retracts_rows_that_stop_matching(spark):
+    rows = [("k", 1, env({"id": "k", "country": "NL"})), ("k", 2, env({"id": "k", "country": "BE"})),
+            ("j", 1, env({"id": "j", "country": "NL"}))]
+    d = decode(log(spark, rows))
+    f = C.filter_changes(d, R.member("cols", "country") == F.lit("NL"))
+    assert {r["key"] for r in C.current_table(f).collect()} == {"j"}
+    assert {(r["key"], r["offset"]): r["tombstone"] for r in f.collect()} == {("k", 1): False, ("k", 2): True, ("j", 1): False}
+
+
+def test_kafka_sink_columns(spark):
+    from cdcflow.sources.logs import kafka_sink_columns
+
+    df = spark.createDataFrame([("k", None, "t")], "key string, value string, topic string")
+    out = kafka_sink_columns(df)
+    assert [f.dataType.simpleString() for f in out.schema.fields] == ["string", "binary", "string"]
+    assert out.first()["value"] is None
