@@ -100,14 +100,15 @@ def topic_namespace(topic: Column) -> tuple[Column, Column, Column]:
     )
 
 
-KAFKA_COLUMNS = [
-    F.col("key").cast("string").alias("key"),
-    F.col("value"),
-    F.col("topic"),
-    F.col("partition"),
-    F.col("offset"),
-    F.col("timestamp"),
-]
+def _kafka_columns() -> list[Column]:
+    return [
+        F.col("key").cast("string").alias("key"),
+        F.col("value"),
+        F.col("topic"),
+        F.col("partition"),
+        F.col("offset"),
+        F.col("timestamp"),
+    ]
 
 
 def kafka_log(spark: SparkSession, bootstrap_servers: str, topics: str, streaming: bool = True,
@@ -122,7 +123,7 @@ def kafka_log(spark: SparkSession, bootstrap_servers: str, topics: str, streamin
               .option("subscribe", topics).option("startingOffsets", "earliest"))
     for k, v in options.items():
         reader = reader.option(k, v)
-    return reader.load().select(*KAFKA_COLUMNS)
+    return reader.load().select(*_kafka_columns())
 
 
 def kafka_sink_columns(df: DataFrame) -> DataFrame:

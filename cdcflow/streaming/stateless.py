@@ -93,3 +93,20 @@ def stream_anonymize_logs(spark: SparkSession, logs_dir: str, now: str = DEFAULT
          .trigger(availableNow=True).start())
     q.awaitTermination()
     return spark.read.parquet(f"{target}/masked").select(*RECORD_COLUMNS, "operation", "columns")
+
+
+def stream_read_logs(spark: SparkSession, logs_dir: str, tables=None, target: str | None = None,
+                     checkpoint: str | None = None, query_name: str = "read_logs",
+                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """Every log read as a stream from its earliest file, each record written once.
+
+    Returns the records written so far, in the layout of the batch reader.
+    """
+    from cdcflow.sources.logs import ALL_LOGS, LOG_SCHEMA
+
+    prepare(spark)
+    target, checkpoint = _locations(spark, query_name, target, checkpoint)
+    sources = {t: log_path(logs_dir, t) for t in (tables or ALL_LOGS)}
+    records = distinct_stream(spark, sources, max_files_per_trigger)
+    run_to_completion(records.select("table", *LOG_SCHEMA.fieldNames()), target, checkpoint, query_name)
+    return spark.read.parquet(target).select("table", *LOG_SCHEMA.fieldNames())

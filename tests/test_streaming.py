@@ -213,3 +213,12 @@ def test_moves_between_parents_across_a_restart(spark, tmp_path):
         {"P2": None},
         {"P2": doc(bob, [a1b])},
     ]
+
+
+def test_stream_read_logs_equals_batch_read(spark, split, tmp_path):
+    out = run_twice(lambda **kw: stateless.stream_read_logs(spark, tables=LOGS, **kw), split, tmp_path).collect()
+    want = changes.read_all_logs(spark, split[1], tables=LOGS).collect()
+    key = ("table", "topic", "partition", "offset")
+    assert len(out) == len(want)
+    assert {tuple(r[k] for k in key): (r["key"], r["value"]) for r in out} == \
+        {tuple(r[k] for k in key): (r["key"], r["value"]) for r in want}
