@@ -91,13 +91,13 @@ def publish_lists(lists: DataFrame, target: str, topic, primary_key: str,
     publish_log(out, target, F.col("_topic"), publication=publication)
 
 
-def latest_lists(lists: DataFrame) -> DataFrame:
-    """Latest decoded list per (topic, key) of a list log; corrupt records never count.
+def latest_lists(lists: DataFrame, by: tuple[str, ...] = ("topic", "key")) -> DataFrame:
+    """Latest decoded list per ``by`` (default topic and key) of a list log.
 
-    Corrupt records are ranked last rather than filtered first, so the JSON is
-    parsed once.
+    Corrupt records never count; they are ranked last rather than filtered
+    first, so the JSON is parsed once.
     """
-    w = Window.partitionBy("topic", "key").orderBy(F.when(~F.col("corrupt"), F.col("offset")).desc_nulls_last())
+    w = Window.partitionBy(*by).orderBy(F.when(~F.col("corrupt"), F.col("offset")).desc_nulls_last())
     return (
         lists.where(F.col("key").isNotNull())
         .withColumn("_rn", F.row_number().over(w))

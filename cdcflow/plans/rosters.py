@@ -47,7 +47,7 @@ def encode_message_lists(spark: SparkSession, logs_dir: str, pretty: bool = True
 
 def current_lists(logs: LogFolder, table: str = ROSTERS) -> DataFrame:
     """Latest list per team key (corrupt records and NULL keys ignored)."""
-    return latest_lists(logs.lists(table))
+    return latest_lists(logs.lists(table), by=("key",))
 
 
 def current_rosters(spark: SparkSession, logs_dir: str) -> DataFrame:
@@ -79,33 +79,40 @@ def roster_list_remove(spark: SparkSession, logs_dir: str) -> DataFrame:
     return s.select("key", _member_keys(out).alias("member_keys"), F.size(out).cast("int").alias("member_count"))
 
 
-def _roster_members(logs: LogFolder) -> DataFrame:
-    """One row per roster element: team key, position, element row, person id."""
+def _roster_members(logs: LogFolder, keep_empty: bool = False) -> DataFrame:
+    """One row per roster element: team key, position, element row, person id.
+
+    With ``keep_empty`` a team with an empty roster keeps one row with NULL
+    position, so later stages need no second pass over the rosters.
+    """
     c = current_lists(logs)
-    return c.select("key", F.posexplode("elements").alias("pos", "e")).select(
+    explode = F.posexplode_outer if keep_empty else F.posexplode
+    return c.select("key", explode("elements").alias("pos", "e")).select(
         F.col("key").alias("team"), "pos", F.col("e")["cols"].alias("cols"),
         R.member(F.col("e")["cols"], PERSON_ID).alias("pid"),
     )
 
 
 def team_roster_documents(spark: SparkSession, logs_dir: str) -> DataFrame:
-    """One document per team: its roster with each member's live person row nested."""
+    """One document per team: its roster with each member's live person row nested.
+
+    One pass over the rosters: elements are exploded (empty rosters kept), joined
+    to the live persons and regrouped by team in roster order.
+    """
     logs = LogFolder(spark, logs_dir)
-    teams = current_lists(logs).select("key", F.size("elements").cast("int").alias("member_count"))
     persons = logs.current(PERSONS).select(F.col("key").alias("pid"), F.col("cols").alias("_person"))
-    members = _roster_members(logs).join(persons, "pid", "left")
+    members = _roster_members(logs, keep_empty=True).join(persons, "pid", "left")
     person_v = F.coalesce(F.to_variant_object(F.col("_person")), F.parse_json(F.lit("null")))
-    nested = members.select("team", "pos", R.with_member("cols", "person", person_v).alias("m"))
-    grouped = nested.groupBy("team").agg(
+    element = F.when(F.col("pos").isNotNull(), F.struct("pos", R.with_member("cols", "person", person_v).alias("m")))
+    grouped = members.groupBy(F.col("team").alias("key")).agg(
         F.array_sort(
-            F.collect_list(F.struct("pos", "m")),
+            F.collect_list(element),
             lambda l, r: F.when(l["pos"] < r["pos"], -1).when(l["pos"] > r["pos"], 1).otherwise(0),
         ).alias("_items")
     )
-    j = teams.join(grouped.withColumnRenamed("team", "key"), "key", "left")
-    members_arr = F.coalesce(F.transform("_items", lambda x: x["m"]), R.empty_rows())
+    members_arr = F.transform("_items", lambda x: x["m"])
     doc = F.to_json(F.struct(F.col("key").alias("teamid"), members_arr.alias("members")))
-    return j.select("key", "member_count", doc.alias("document"))
+    return grouped.select("key", F.size("_items").cast("int").alias("member_count"), doc.alias("document"))
 
 
 def person_team_memberships(spark: SparkSession, logs_dir: str) -> DataFrame:
