@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cdcflow.functions import rows as R
 from cdcflow.operators.joins import join_tables, nest_list
-from cdcflow.operators.lists import group_to_list, rekey
+from cdcflow.operators.lists import group_to_list
 from cdcflow.plans.tables import LogFolder
 
 PERSONS = "person_log"

@@ -8,7 +8,6 @@ a key's changes. Copies of one record share topic, partition and offset.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
