@@ -59,13 +59,15 @@ def empty_rows() -> Column:
 def sorted_by_key(items: Column, key_field: str = "k") -> Column:
     """Sort an array of structs by a string field in binary order.
 
-    A comparator is needed because the structs hold maps, which Spark cannot order.
+    The structs hold maps, which Spark cannot order, so the (key, position)
+    pairs are sorted natively and the elements fetched by position; this avoids
+    an interpreted comparator call per comparison on very long lists.
     """
-    return F.array_sort(
-        items,
-        lambda l, r: F.when(l[key_field] < r[key_field], F.lit(-1))
-        .when(l[key_field] > r[key_field], F.lit(1))
-        .otherwise(F.lit(0)),
+    positions = F.sequence(F.lit(1), F.greatest(F.size(items), F.lit(1)))
+    pairs = F.arrays_zip(F.transform(items, lambda x: x[key_field]).alias("k"), positions.alias("i"))
+    ordered = F.sort_array(F.slice(pairs, 1, F.size(items)))
+    return F.when(F.size(items) == 0, items).otherwise(
+        F.transform(ordered, lambda p: F.element_at(items, p["i"]))
     )
 
 
