@@ -57,7 +57,7 @@ def empty_rows() -> Column:
 
 
 def sorted_by_key(items: Column, key_field: str = "k") -> Column:
-    """Sort an array of structs by a string field in binary order.
+    """Sort an array of structs by an orderable field (strings in binary order).
 
     The structs hold maps, which Spark cannot order, so the (key, position)
     pairs are sorted natively and the elements fetched by position; this avoids

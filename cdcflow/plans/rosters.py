@@ -105,10 +105,7 @@ def team_roster_documents(spark: SparkSession, logs_dir: str) -> DataFrame:
     person_v = F.coalesce(F.to_variant_object(F.col("_person")), F.parse_json(F.lit("null")))
     element = F.when(F.col("pos").isNotNull(), F.struct("pos", R.with_member("cols", "person", person_v).alias("m")))
     grouped = members.groupBy(F.col("team").alias("key")).agg(
-        F.array_sort(
-            F.collect_list(element),
-            lambda l, r: F.when(l["pos"] < r["pos"], -1).when(l["pos"] > r["pos"], 1).otherwise(0),
-        ).alias("_items")
+        R.sorted_by_key(F.collect_list(element), "pos").alias("_items")
     )
     members_arr = F.transform("_items", lambda x: x["m"])
     doc = F.to_json(F.struct(F.col("key").alias("teamid"), members_arr.alias("members")))
