@@ -79,7 +79,8 @@ def measured(docs: DataFrame) -> DataFrame:
         .select("*", F.when(F.size(F.array_distinct("windows")) < F.size("windows"), bits).alias("bits"))
         .select("*", F.when(F.col("bits").isNotNull(), keys).alias("keys"))
         .select("*", F.sort_array(F.transform(F.filter("keys", agree), place)).alias("repeated"))
-        .select("doc", F.struct(*[c.cast("long").alias(name) for name, c in {
+        # The id is a barrier: a filter on the measures stays above the steps and doesn't repeat them.
+        .select("doc", F.when(F.monotonically_increasing_id() >= 0, F.struct(*[c.cast("long").alias(name) for name, c in {
             "n_words": F.size("words"),
             "word_chars": F.length(F.array_join("words", "")),
             "n_symbols": F.regexp_count(text, F.lit(SYMBOLS)),
@@ -87,7 +88,7 @@ def measured(docs: DataFrame) -> DataFrame:
             "n_repeat_words": F.coalesce(F.aggregate(steps, F.lit(0), lambda total, step: total + step), F.lit(0)),
             "n_lines": F.size("lines"),
             "n_stop_words": F.size(F.filter("words", lambda w: F.lower(w).isin(stop))),
-        }.items()]).alias("m"))
+        }.items()])).alias("m"))
     )
 
 
