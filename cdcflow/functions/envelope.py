@@ -45,8 +45,31 @@ COMMIT = "COMMIT"
 
 
 def parse_value(value: Column) -> Column:
-    """VARIANT of a value that is valid UTF-8 JSON, else NULL."""
-    return F.when(F.is_valid_utf8(value), F.try_parse_json(value.cast("string")))
+    """VARIANT of a value that is valid UTF-8 JSON, else NULL.
+
+    The parser ignores text behind the end of a value, so the value is parsed as the only
+    element of a list, where such text is an error.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), value.cast("string"), F.lit("]")))
+    found = F.filter(F.array(F.try_variant_get(listed, "$", "array<variant>")), lambda x: F.size(x) == 1)
+    return F.when(F.is_valid_utf8(value), F.get(F.get(found, F.lit(0)), F.lit(0)))
+
+
+def _parsed_at_any_length(value: Column) -> Column:
+    """The envelope of a value that the VARIANT parser rejects for a very long text or a repeated
+    member name, else NULL. Of repeated members the last one counts.
+
+    The value is parsed as the only element of a list, so text behind its end is an error.
+    """
+    schema = T.StructType([T.StructField("v", T.ArrayType(ENVELOPE_SCHEMA)), T.StructField("broken", T.StringType())])
+    text = F.concat(F.lit('{"v":['), value.cast("string"), F.lit("]}"))
+    return F.from_json(text, schema, {"maxStringLen": "2147483647", "columnNameOfCorruptRecord": "broken"})
+
+
+def _last_of_each_name(cols: Column) -> Column:
+    entries = F.map_entries(cols)
+    later = lambda i: F.slice(entries, i + 2, F.size(entries))
+    return F.map_from_entries(F.filter(entries, lambda e, i: ~F.exists(later(i), lambda x: x["key"] == e["key"])))
 
 
 def decode(records: DataFrame) -> DataFrame:
@@ -57,12 +80,16 @@ def decode(records: DataFrame) -> DataFrame:
     ``corrupt``, ``operation``, ``source_ms``, ``primary_keys`` and ``cols``
     (the row as a column bag). Message fields are NULL for tombstones and
     corrupt records. A value is corrupt unless it is UTF-8 JSON of an object
-    whose ``Columns`` member is an object with distinct member names. ``value`` keeps the raw bytes of corrupt records only (for
+    whose ``Columns`` member is an object. ``value`` keeps the raw bytes of corrupt records only (for
     the quarantine), so shuffles of decoded records do not carry each payload
     twice.
     """
     staged = records.withColumn("_env", parse_value(F.col("value")))
-    typed = {f.name: F.try_variant_get(F.col("_env"), f"$.{f.name}", f.dataType.simpleString())
+    rejected = F.col("_env").isNull() & F.is_valid_utf8("value")
+    staged = staged.withColumn("_long", F.when(rejected, _parsed_at_any_length(F.col("value"))))
+    whole = F.when(F.col("_long.broken").isNull() & (F.size("_long.v") == 1), F.get("_long.v", F.lit(0)))
+    typed = {f.name: F.coalesce(F.try_variant_get(F.col("_env"), f"$.{f.name}", f.dataType.simpleString()),
+                                _last_of_each_name(whole[COLUMNS]) if f.name == COLUMNS else whole[f.name])
              for f in ENVELOPE_SCHEMA.fields}
     out = staged.select(
         *records.columns,

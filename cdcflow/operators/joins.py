@@ -117,11 +117,11 @@ def attach_field(
     """Add one member named by the related row's ``name_field``, case kept.
 
     Per row, the related row is the one whose ``link_field`` equals the row's key
-    with the highest offset. Its ``value_field`` is added with its JSON type,
+    with the highest offset, of several the one with the lowest key. Its ``value_field`` is added with its JSON type,
     null included, replacing a same-named member. Without a related row or with
     a NULL name the row is unchanged. Output: key, related_key, cols.
     """
-    w = Window.partitionBy("_link").orderBy(F.col("offset").desc())
+    w = Window.partitionBy("_link").orderBy(F.col("offset").desc(), "related_key")
     rel = (
         related.select(
             R.member("cols", link_field).alias("_link"),

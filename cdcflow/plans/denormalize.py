@@ -116,7 +116,7 @@ def denormalize_persons_as_of(spark, logs_dir: str, at: str = "2025-01-01T00:00:
 def namespaced_documents(logs: LogFolder) -> DataFrame:
     """Documents per (tenant, deployment) in one plan.
 
-    The namespace is part of every join key, so a link or address of another
+    The namespace is part of every key, so equal ids of two namespaces are two rows, and it is part of every join key, so a link or address of another
     namespace never joins; no per-namespace loop is needed.
     Output: tenant, deployment, key, document, address_count.
     """
@@ -127,9 +127,10 @@ def namespaced_documents(logs: LogFolder) -> DataFrame:
         return df.withColumn("tenant", tenant).withColumn("deployment", deployment)
 
     ns = ["tenant", "deployment"]
-    persons = with_ns(logs.current(PERSONS))
-    links = with_ns(logs.current(LINKS)).select(*ns, "key", F.col("cols").alias("left_cols"))
-    addresses = with_ns(logs.current(ADDRESSES)).select(*ns, "key", F.col("cols").alias("right_cols"))
+    current = lambda log: logs.current(log, prepare=with_ns, partition_by=[*ns, "key"])
+    persons = current(PERSONS)
+    links = current(LINKS).select(*ns, "key", F.col("cols").alias("left_cols"))
+    addresses = current(ADDRESSES).select(*ns, "key", F.col("cols").alias("right_cols"))
     merged = links.join(addresses, [*ns, "key"]).select(
         *ns, "key", R.member("left_cols", PERSON_ID).alias("parent"), R.merge("left_cols", "right_cols").alias("cols")
     ).where(F.col("parent").isNotNull())
@@ -156,4 +157,4 @@ def namespaced_denormalize(spark, logs_dir: str, target: str | None = None) -> D
     docs = namespaced_documents(LogFolder(spark, logs_dir))
     topic = F.concat_ws("-", F.col("tenant"), F.col("deployment"), F.lit(DOCUMENT_TOPIC))
     docs.withColumn("topic", topic).write.mode("overwrite").partitionBy("topic").parquet(target)
-    return spark.read.parquet(target).drop("topic")
+    return spark.read.schema(docs.schema).parquet(target).select(*docs.columns)

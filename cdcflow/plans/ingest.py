@@ -15,6 +15,10 @@ from cdcflow.sources.logs import ENTITY_LOGS, RECORD_ID, log_path, stream_log, u
 
 CHANGE_COLUMNS = ["table", "topic", "partition", "offset", "key", "operation", "source_ms", "tombstone", "row"]
 QUARANTINE_COLUMNS = ["table", "topic", "partition", "offset", "key", "value"]
+# Declared for reading back, as a load without such rows leaves no file to infer them from.
+CHANGE_SCHEMA = ("table string, topic string, partition int, offset long, key string, operation string, "
+                 "source_ms long, tombstone boolean, row string")
+QUARANTINE_SCHEMA = "table string, topic string, partition int, offset long, key string, value binary"
 
 
 def change_rows(decoded: DataFrame) -> DataFrame:
@@ -62,11 +66,11 @@ def ingest_stream(spark: SparkSession, sources: Mapping[str, str], target: str,
 
 
 def read_change_tables(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(f"{target}/changes").select(*CHANGE_COLUMNS)
+    return spark.read.schema(CHANGE_SCHEMA).parquet(f"{target}/changes").select(*CHANGE_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(f"{target}/quarantine").select(*QUARANTINE_COLUMNS)
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{target}/quarantine").select(*QUARANTINE_COLUMNS)
 
 
 def ingest_change_logs(spark: SparkSession, logs_dir: str, target: str | None = None,
@@ -81,6 +85,7 @@ def ingest_change_logs(spark: SparkSession, logs_dir: str, target: str | None =
 # ----------------------------------------------------------- merged current tables
 
 STATE_COLUMNS = ["table", "key", "offset", "live", "row"]
+STATE_SCHEMA = "key string, offset long, live boolean, row string, table string"
 
 
 def latest_changes(decoded: DataFrame) -> DataFrame:
@@ -122,9 +127,9 @@ def upsert_current_tables(spark: SparkSession, logs_dir: str, cut: str = "2025-0
     latest_changes(before).write.mode("overwrite").partitionBy("table").parquet(state_path)
     for i in range(batches):
         part = after.where(F.pmod(F.xxhash64(*RECORD_ID), F.lit(batches)) == i)
-        state = spark.read.parquet(state_path)
+        state = spark.read.schema(STATE_SCHEMA).parquet(state_path)
         merged = merge_state(state, latest_changes(part))
         state_path = f"{base}/v{i + 1}"
         merged.write.mode("overwrite").partitionBy("table").parquet(state_path)
-    final = spark.read.parquet(state_path)
+    final = spark.read.schema(STATE_SCHEMA).parquet(state_path)
     return final.where(F.col("live")).select("table", "key", "offset", "row")

@@ -51,10 +51,12 @@ class LogFolder:
     def lists(self, table: str) -> DataFrame:
         return decode_list(self.raw(table))
 
-    def current(self, table: str, commits: str = "hide", deletes: str = "remove", prepare=None) -> DataFrame:
+    def current(self, table: str, commits: str = "hide", deletes: str = "remove", prepare=None,
+                partition_by: list[str] | None = None) -> DataFrame:
         """Current table of one log. ``prepare`` maps the change frame before the
-        latest-per-key shuffle, e.g. to keep only the members a job needs."""
+        latest-per-key shuffle, e.g. to keep only the members a job needs;
+        ``partition_by`` names what makes a key unique, by default ``key`` alone."""
         changes = self.changes(table)
         if prepare is not None:
             changes = prepare(changes)
-        return current_table(changes, commits=commits, deletes=deletes)
+        return current_table(changes, commits=commits, deletes=deletes, partition_by=partition_by)

@@ -17,7 +17,7 @@ from cdcflow.functions.envelope import decode
 from cdcflow.operators.changelog import change_stream
 from cdcflow.plans.anonymize import DEFAULT_NOW, DEFAULT_SALT, anonymize_changes
 from cdcflow.sources.logs import ENTITY_LOGS, RECORD_ID, log_path, stream_log, union_all
-from cdcflow.streaming.runtime import prepare, run_to_completion
+from cdcflow.streaming.runtime import locations, prepare, run_to_completion
 
 RECORD_COLUMNS = ["table", "topic", "partition", "offset", "key"]
 
@@ -27,19 +27,12 @@ def distinct_stream(spark: SparkSession, sources: dict[str, str], max_files_per_
     return union_all(frames).dropDuplicates(["table", *RECORD_ID])
 
 
-def _locations(spark, name, target, checkpoint):
-    from cdcflow.session import run_dir
-
-    base = run_dir(spark, name) if target is None or checkpoint is None else None
-    return target or f"{base}/out", checkpoint or f"{base}/checkpoint"
-
-
 def stream_change_stream(spark: SparkSession, logs_dir: str, target: str | None = None,
                          checkpoint: str | None = None, query_name: str = "change_stream",
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Filter the entity logs continuously into a change stream; returns everything written."""
     prepare(spark)
-    target, checkpoint = _locations(spark, query_name, target, checkpoint)
+    target, checkpoint = locations(spark, query_name, target, checkpoint)
     d = decode(distinct_stream(spark, {t: log_path(logs_dir, t) for t in ENTITY_LOGS}, max_files_per_trigger))
     out = change_stream(d).select(*RECORD_COLUMNS, "operation", R.row_json("cols").alias("row"))
     run_to_completion(out, target, checkpoint, query_name)
@@ -53,7 +46,7 @@ def stream_ingest_change_logs(spark: SparkSession, logs_dir: str, target: str |
     from cdcflow.plans.ingest import CHANGE_COLUMNS, ingest_stream, read_change_tables
 
     prepare(spark)
-    target, checkpoint = _locations(spark, query_name, target, checkpoint)
+    target, checkpoint = locations(spark, query_name, target, checkpoint)
     q = ingest_stream(spark, {t: log_path(logs_dir, t) for t in ENTITY_LOGS}, target, checkpoint,
                       query_name, True, max_files_per_trigger)
     q.awaitTermination()
@@ -85,7 +78,7 @@ def stream_anonymize_logs(spark: SparkSession, logs_dir: str, now: str = DEFAULT
     batch after a restart writes nothing twice.
     """
     prepare(spark)
-    target, checkpoint = _locations(spark, query_name, target, checkpoint)
+    target, checkpoint = locations(spark, query_name, target, checkpoint)
     sources = {t: log_path(logs_dir, t) for t in ("person_log", "address_log")}
     d = decode(distinct_stream(spark, sources, max_files_per_trigger))
     q = (d.writeStream.queryName(query_name).option("checkpointLocation", checkpoint)
@@ -105,7 +98,7 @@ def stream_read_logs(spark: SparkSession, logs_dir: str, tables=None, target: st
     from cdcflow.sources.logs import ALL_LOGS, LOG_SCHEMA
 
     prepare(spark)
-    target, checkpoint = _locations(spark, query_name, target, checkpoint)
+    target, checkpoint = locations(spark, query_name, target, checkpoint)
     sources = {t: log_path(logs_dir, t) for t in (tables or ALL_LOGS)}
     records = distinct_stream(spark, sources, max_files_per_trigger)
     run_to_completion(records.select("table", *LOG_SCHEMA.fieldNames()), target, checkpoint, query_name)
