@@ -10,9 +10,9 @@
 4. The union of two sketches estimates the similarity. Pairs that may reach the threshold are
    confirmed on their full shingle sets, the most similar partner first; pairs that are
    connected by then need no comparison.
-
-In a long list, a document that resembles others but no hub of any of its lists is found only if
-it meets them in a shorter list.
+5. A document of a long list may resemble others there but no hub. So what a list holds outside its
+   largest group meets all of the list's documents in other groups. Set sizes and signatures of the
+   sketches are compared within the join, so only pairs that may be similar leave it.
 
 Texts with fewer words than a shingle count as one shingle; null texts and texts without words
 resemble nothing. Rows that repeat an id are one document. A document without id stays by itself.
@@ -34,9 +34,11 @@ from cdcflow.llm.components import components, written
 from cdcflow.llm.words import SPACED, hashed_words, in_parts, mix
 
 SKETCH = 48
-#: Share of its sketch that a document has in common with every similar one, with a margin of four standard deviations.
-SHARED = 0.69
 HUBS = 8
+#: Documents of one list are dealt to so many parts when the list's outsiders meet them.
+SPREAD = 16
+#: Longs in the signature of a sketch.
+SIGNATURE = 4
 #: How far the estimate from sketches may fall short of the threshold.
 MARGIN = 0.2
 
@@ -79,20 +81,37 @@ def _similarity(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
         yield pa.RecordBatch.from_arrays([batch["a"], batch["b"], pa.array(shared, pa.int64()), pa.array(union, pa.int64())], ["a", "b", "shared", "union"])
 
 
+def _may_reach(x: Column, y: Column, estimate: Column, threshold: float) -> Column:
+    """Whether two sketches leave room for the threshold; two that hold whole sets tell for certain."""
+    whole = F.greatest(F.size(x), F.size(y)) < SKETCH
+    return estimate >= F.when(whole, threshold - 1e-9).otherwise(threshold - MARGIN)
+
+
 def _estimate(x: Column, y: Column) -> Column:
-    """Similarity by the smallest values of the union of two sketches."""
-    union = F.slice(F.array_sort(F.array_union(x, y)), 1, SKETCH)
-    return F.size(F.array_intersect(F.array_intersect(union, x), y)) / F.size(union)
+    """Similarity by the smallest values of the union of two sketches, or by all if both hold whole sets."""
+    union = F.array_union(x, y)
+    shared = F.size(x) + F.size(y) - F.size(union)
+    least = F.slice(F.array_sort(union), 1, SKETCH)
+    return F.when(F.greatest(F.size(x), F.size(y)) < SKETCH, shared / F.size(union)).otherwise(F.size(F.array_intersect(F.array_intersect(least, x), y)) / F.size(least))
+
+
+def _shared(n: Column, threshold: float) -> Column:
+    """How many of the n values of its sketch a document has in common with every similar one.
+
+    Exact where both sketches hold whole sets; otherwise less four standard deviations.
+    """
+    whole = n <= SKETCH * threshold
+    return F.ceil(n * F.when(whole, threshold - 1e-9).otherwise(threshold - 4 * (threshold * (1 - threshold) / SKETCH) ** 0.5))
 
 
-def listed(classes: DataFrame) -> DataFrame:
+def listed(classes: DataFrame, threshold: float) -> DataFrame:
     """`value`, `doc` and `weight`: each class under the rarest values of its sketch that others share."""
     entries = classes.select("doc", F.size("sketch").alias("n"), F.explode("sketch").alias("value"))
     common = entries.groupBy("value").agg(F.count(F.lit(1)).alias("docs")).filter("docs > 1")
     shared = entries.join(common, "value").groupBy("doc").agg(
         F.first("n").alias("n"), F.sort_array(F.collect_list(F.struct("docs", "value"))).alias("values"), F.sum("docs").alias("weight"))
     # Values of its own come first in the order of rarity and bring no one together.
-    needed = F.col("n") - F.ceil(F.col("n") * SHARED) + 1 - (F.col("n") - F.size("values"))
+    needed = F.col("n") - _shared(F.col("n"), threshold) + 1 - (F.col("n") - F.size("values"))
     chosen = F.slice("values", 1, F.greatest(needed, F.lit(0)).cast("int"))
     return shared.select("doc", "weight", F.explode(chosen).alias("x")).select("x.value", "doc", "weight")
 
@@ -104,10 +123,45 @@ def _meetings(entries: DataFrame) -> DataFrame:
     return entries.join(hubs, "value").filter("doc <> hub").select(F.greatest("doc", "hub").alias("a"), F.least("doc", "hub").alias("b")).distinct()
 
 
+def _signature(sketch: Column) -> list[Column]:
+    """A bitmap with one bit for each value. Two bitmaps never differ in more bits than their sketches in values."""
+    one = F.lit(1).cast("long")
+    bit = lambda v: F.call_function("shiftleft", one, F.shiftright(v, 8).bitwiseAND(63).cast("int"))
+    mine = lambda i: F.filter(sketch, lambda v: v.bitwiseAND(SIGNATURE - 1) == i)
+    return [F.aggregate(mine(i), F.lit(0).cast("long"), lambda bits, v: bits.bitwiseOR(bit(v))).alias(f"bits_{i}") for i in range(SIGNATURE)]
+
+
+def _outsiders_meetings(entries: DataFrame, classes: DataFrame, groups: DataFrame, threshold: float) -> DataFrame:
+    """Pairs from different groups that share a long list and may be similar by size and signature."""
+    grouped = entries.join(groups, entries["doc"] == groups["node"], "left").select("value", "doc", F.coalesce("component", "doc").alias("of"))
+    sizes = grouped.groupBy("value", "of").agg(F.count(F.lit(1)).alias("docs"))
+    mixed = sizes.groupBy("value").agg(F.max_by("of", F.struct("docs", "of")).alias("largest"), F.sum("docs").alias("all"), F.max("docs").alias("most"))
+    mixed = mixed.filter((F.col("all") > HUBS + 1) & (F.col("most") < F.col("all"))).select("value", "largest")
+    marks = classes.select("doc", "n_shingles", F.size("sketch").alias("n"), *_signature(F.col("sketch")))
+    members = written(grouped.join(mixed, "value").join(marks, "doc"), "members").withColumn("part", F.pmod(F.xxhash64("doc"), F.lit(SPREAD)).cast("int"))
+    x = members.filter("of <> largest").withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1)))).alias("x")
+    y = members.alias("y")
+    differ = sum((F.bit_count(F.col(f"x.bits_{i}").bitwiseXOR(F.col(f"y.bits_{i}"))) for i in range(SIGNATURE)), F.lit(0))
+    least = F.greatest(_shared(F.col("x.n"), threshold), _shared(F.col("y.n"), threshold))
+    near = (
+        (F.col("x.of") != F.col("y.of"))
+        & (F.least("x.n_shingles", "y.n_shingles") >= F.greatest("x.n_shingles", "y.n_shingles") * (threshold - 1e-9))
+        & (differ <= F.col("x.n") + F.col("y.n") - least * 2)
+    )
+    met = x.join(y, (F.col("x.value") == F.col("y.value")) & (F.col("x.part") == F.col("y.part")) & near)
+    return met.select(F.greatest("x.doc", "y.doc").alias("a"), F.least("x.doc", "y.doc").alias("b")).distinct()
+
+
 def _estimated(pairs: DataFrame, classes: DataFrame, threshold: float) -> DataFrame:
     side = lambda c: classes.select(F.col("doc").alias(c), F.col("sketch").alias(f"sketch_{c}"))
     met = pairs.join(side("a"), "a").join(side("b"), "b")
-    return met.select("a", "b", _estimate(F.col("sketch_a"), F.col("sketch_b")).alias("estimate")).filter(F.col("estimate") >= threshold - MARGIN)
+    near = met.withColumn("estimate", _estimate(F.col("sketch_a"), F.col("sketch_b")))
+    return near.filter(_may_reach(F.col("sketch_a"), F.col("sketch_b"), F.col("estimate"), threshold)).select("a", "b", "estimate")
+
+
+def _texts(rows: DataFrame, pairs: DataFrame) -> DataFrame:
+    members = pairs.select(F.col("a").alias("doc_id")).unionByName(pairs.select(F.col("b").alias("doc_id"))).distinct()
+    return written(rows.join(members, "doc_id").dropDuplicates(["doc_id"]), "texts")
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
@@ -135,16 +189,17 @@ def grouped(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     rows = docs.select(docs["doc_id"].cast("long").alias("doc_id"), docs["text"].alias("text"))
     sketches = written(rows.mapInArrow(partial(_sketch, shingle), "doc_id long, n_shingles long, digest binary, sketch array<long>"), "sketches")
     classes = written(
-        sketches.filter("digest IS NOT NULL AND doc_id IS NOT NULL").groupBy("digest").agg(F.min("doc_id").alias("doc"), F.first("sketch").alias("sketch")), "classes")
-    entries = written(listed(classes), "lists")
-    pairs = written(_estimated(_meetings(entries), classes, percent / 100), "pairs")
-    members = pairs.select(F.col("a").alias("doc_id")).unionByName(pairs.select(F.col("b").alias("doc_id"))).distinct()
-    texts = written(rows.join(members, "doc_id").dropDuplicates(["doc_id"]), "texts")
+        sketches.filter("digest IS NOT NULL AND doc_id IS NOT NULL").groupBy("digest").agg(F.min("doc_id").alias("doc"), F.first("sketch").alias("sketch"), F.first("n_shingles").alias("n_shingles")), "classes")
+    threshold = percent / 100
+    entries = written(listed(classes, threshold), "lists")
+    pairs = written(_estimated(_meetings(entries), classes, threshold), "pairs")
+    texts = _texts(rows, pairs)
     best = pairs.groupBy("a").agg(F.max_by("b", F.struct("estimate", F.negative("b"))).alias("b"))
     links = written(_confirmed(best, texts, shingle, percent), "links")
     groups = components(spark, links)
-    more = written(_confirmed(_apart(pairs, groups), texts, shingle, percent), "links")
-    groups = components(spark, links.unionByName(more))
+    rest = written(_estimated(_outsiders_meetings(entries, classes, groups, threshold), classes, threshold), "pairs")
+    more = [_confirmed(_apart(pairs, groups), texts, shingle, percent), _confirmed(rest, _texts(rows, rest), shingle, percent)]
+    groups = components(spark, links.unionByName(more[0]).unionByName(more[1]))
     of_class = classes.join(groups, classes["doc"] == groups["node"], "left").select("digest", F.coalesce("component", "doc").alias("component_id"))
     found = sketches.select("doc_id", "n_shingles", "digest").join(of_class, "digest", "left")
     component = F.coalesce("component_id", "doc_id")
