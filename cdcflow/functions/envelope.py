@@ -103,14 +103,19 @@ def decode(records: DataFrame) -> DataFrame:
     return out.withColumn("corrupt", corrupt).withColumn("value", F.when(F.col("corrupt"), F.col("value")))
 
 
+# The next number of a JSON text that isn't inside a string, behind all that comes before it.
+NUMBER_OUTSIDE_TEXT = r'\G((?:[^"0-9\-]|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+\-]*+)'
+
+
 def with_member_text(records: DataFrame) -> DataFrame:
     """Add ``cols_text`` to raw log records: each member's JSON text.
 
-    Numbers keep the form the parser reads (``1881.0`` stays a decimal). Costs
-    a second parse of the value; used before ``decode`` where numbers must read
-    as written.
+    Numbers are quoted before the parse, so ``3.10`` and ``1e-05`` stay as written.
+    Costs a second parse of the value; used before ``decode``. Nested members carry
+    the quotes too, so their text is not for output.
     """
-    text = F.from_json(F.col("value").cast("string"), f"struct<{COLUMNS}:map<string,string>>")
+    quoted = F.regexp_replace(F.col("value").cast("string"), NUMBER_OUTSIDE_TEXT, '$1"$2"')
+    text = F.from_json(quoted, f"struct<{COLUMNS}:map<string,string>>", {"maxStringLen": "2147483647"})
     return records.withColumn("cols_text", text[COLUMNS])
 
 

@@ -101,7 +101,8 @@ def value_text(value: Column, text: Column | None = None) -> Column:
 
     ``text``, the member's JSON text, is preferred for numbers so they read as written.
     """
-    other = F.to_json(value) if text is None else F.coalesce(text, F.to_json(value))
+    nested = F.schema_of_variant(value).rlike("^(OBJECT|ARRAY)")
+    other = F.to_json(value) if text is None else F.when(nested, F.to_json(value)).otherwise(F.coalesce(text, F.to_json(value)))
     return (
         F.when(F.is_variant_null(value), F.lit(None).cast("string"))
         .when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))

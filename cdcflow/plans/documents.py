@@ -10,7 +10,7 @@ from cdcflow.functions.envelope import decode_list, encode_list, rows_to_element
 from cdcflow.operators.lists import documents_of_type, slim_documents
 from cdcflow.plans.tables import LogFolder
 from cdcflow.session import run_dir
-from cdcflow.sources.sinks import publish_log, read_published
+from cdcflow.sources.sinks import publish_log, read_published, removed_keys
 
 DOCUMENTS = "document_log"
 OWNER = "objectid"
@@ -84,10 +84,18 @@ def document_lists_by_type(current: DataFrame) -> DataFrame:
 
 def publish_lists(lists: DataFrame, target: str, topic, primary_key: str,
                   publication: int = 1, now_ms: int = 0) -> None:
-    """Publish ``parent``/``rows``/``child_keys`` lists as a list log keyed by parent id."""
+    """Publish ``parent``/``rows``/``child_keys`` lists as a list log keyed by parent id.
+
+    A parent of an earlier publication that has no list any more gets a tombstone. With a
+    column as ``topic``, this holds for all document-list topics at ``target``.
+    """
     value = encode_list(rows_to_elements(F.col("rows"), primary_key, now_ms, F.col("child_keys")))
     topic_c = F.lit(topic) if isinstance(topic, str) else topic
     out = lists.select(F.col("parent").alias("key"), value.alias("value"), topic_c.alias("_topic"))
+    topics = F.col("topic") == topic if isinstance(topic, str) else F.col("topic").startswith(LIST_TOPIC_PREFIX)
+    earlier = removed_keys(lists.sparkSession, target, topics, publication)
+    if earlier is not None:
+        out = out.join(earlier.withColumnRenamed("topic", "_topic"), ["_topic", "key"], "full_outer")
     publish_log(out, target, F.col("_topic"), publication=publication)
 
 
@@ -107,7 +115,8 @@ def latest_lists(lists: DataFrame, by: tuple[str, ...] = ("topic", "key")) -> Da
 
 
 def read_lists(spark: SparkSession, target: str, topic: str | None = None) -> DataFrame:
-    return latest_lists(decode_list(read_published(spark, target, topic)))
+    """The latest published list of each key; keys whose list was removed have no row."""
+    return latest_lists(decode_list(read_published(spark, target, topic))).where(F.size("elements") > 0)
 
 
 def publish_document_lists(spark: SparkSession, logs_dir: str, type_: str = "photo",

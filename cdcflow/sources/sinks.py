@@ -10,10 +10,12 @@ record per key.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cdcflow.session import run_dir
 from cdcflow.sources.logs import LOG_SCHEMA
 
 PUBLISHED_SCHEMA = T.StructType(LOG_SCHEMA.fields + [T.StructField("publication", T.LongType(), True)])
@@ -86,6 +88,26 @@ def read_published(spark: SparkSession, target: str, topic: str | None = None) -
     return df.select(*LOG_SCHEMA.fieldNames())
 
 
+def removed_keys(spark: SparkSession, target: str, topics: Column, publication: int) -> DataFrame | None:
+    """``topic`` and ``key`` of records a publication must replace or remove: keys that were live
+    before it, and all keys of its own earlier run. None if nothing was published at ``target``.
+
+    The keys are written apart, because the publication may overwrite what they are read from.
+    """
+    try:
+        found = spark.read.schema(PUBLISHED_SCHEMA).parquet(target)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    before = F.when(F.col("publication") < publication, F.col("publication"))
+    keys = found.where(topics & (F.col("publication") <= publication)).groupBy("topic", "key").agg(
+        F.max_by(F.col("value").isNotNull(), before).alias("live"), F.max(F.col("publication") == publication).alias("again"))
+    path = run_dir(spark, "published-keys")
+    keys.where(F.col("live") | F.col("again")).select("topic", "key").write.parquet(path)
+    return spark.read.schema("topic string, key string").parquet(path)
+
+
 def write_log_copy(df: DataFrame, target: str) -> None:
     """Write records in broker layout, keeping their own topic, partition and offset."""
     df.select(*LOG_SCHEMA.fieldNames()).write.mode("overwrite").parquet(target)

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from cdcflow.functions.envelope import decode
 from cdcflow.operators.changelog import current_table
 from cdcflow.plans.denormalize import namespaced_documents
+from cdcflow.plans.documents import document_lists_all_types, publish_document_lists
+from cdcflow.plans.enrich import project_columns
 from cdcflow.plans.ingest import upsert_current_tables
 from cdcflow.plans.tables import LogFolder
 from cdcflow.sources.logs import ENTITY_LOGS, LOG_SCHEMA
@@ -64,3 +66,25 @@ def test_second_run_on_a_target_adds_new_records(spark, tmp_path):
     assert {r.key for r in stream_change_stream(spark, logs, target).collect()} == {"P1"}
     folder(spark, tmp_path / "in", person_log=[record("P2", {"a": 1}, 2)])
     assert {r.key for r in stream_change_stream(spark, logs, target).collect()} == {"P1", "P2"}
+
+
+def test_numbers_read_as_written(spark, tmp_path):
+    value = r'{"Columns":{"a":3.10,"b":1e-05,"c":-7,"d":"x \" 1.50","e":0.12345678901234567891,"f":{"n":[1,2]},"g2":true,"h":null}}'
+    found = project_columns(spark, folder(spark, tmp_path, person_log=[record("P1", value, 1)])).collect()
+    assert {r.name: (r.type, r.value) for r in found} == {
+        "a": ("decimal", "3.10"), "b": ("decimal", "1e-05"), "c": ("integer", "-7"), "d": ("string", 'x " 1.50'),
+        "e": ("decimal", "0.12345678901234567891"), "f": ("object", '{"n":[1,2]}'), "g2": ("boolean", "true"), "h": ("null", None)}
+
+
+def test_owner_without_documents_leaves_the_published_lists(spark, tmp_path):
+    document = lambda key, owner, at, data="x": record(key, {"objectid": owner, "objecttype": "photo", "data": data}, at)
+    first = folder(spark, tmp_path / "first", document_log=[document("D1", "O1", 1), document("D2", "O2", 2)])
+    second = folder(spark, tmp_path / "second", document_log=[document("D1", "O1", 3, None), document("D2", "O2", 2)])
+    none = folder(spark, tmp_path / "none")
+    for publish in (publish_document_lists, document_lists_all_types):
+        owners = lambda logs, n: {r.objectid for r in publish(spark, logs, target=str(tmp_path / publish.__name__), publication=n).collect()}
+        assert owners(first, 1) == {"O1", "O2"}
+        assert owners(second, 2) == {"O2"}
+        assert owners(second, 2) == {"O2"}  # a rerun keeps the removal
+        assert owners(none, 2) == set()  # and one without rows replaces all it wrote
+        assert owners(first, 3) == {"O1", "O2"}
