@@ -11,8 +11,8 @@
    confirmed on their full shingle sets, the most similar partner first; pairs that are
    connected by then need no comparison.
 5. A document of a long list may resemble others there but no hub. So what a list holds outside its
-   largest group meets all of the list's documents in other groups. Set sizes and signatures of the
-   sketches are compared within the join, so only pairs that may be similar leave it.
+   largest group meets all of the list's documents in other groups. Set sizes and parity bitmaps of
+   the whole sets are compared within the join, so hardly any pair below the threshold leaves it.
 
 Texts with fewer words than a shingle count as one shingle; null texts and texts without words
 resemble nothing. Rows that repeat an id are one document. A document without id stays by itself.
@@ -37,8 +37,8 @@ SKETCH = 48
 HUBS = 8
 #: Documents of one list are dealt to so many parts when the list's outsiders meet them.
 SPREAD = 16
-#: Longs in the signature of a sketch.
-SIGNATURE = 4
+#: Bits in the parity bitmap of a set.
+PARITY_BITS = 512
 #: How far the estimate from sketches may fall short of the threshold.
 MARGIN = 0.2
 
@@ -62,6 +62,15 @@ def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     return sets
 
 
+def parities(shingles: np.ndarray) -> np.ndarray:
+    """A bitmap that tells for each of its places whether an odd number of shingles falls there.
+
+    Shingles that two sets share cancel out, so the bitmaps differ in no more bits than the sets in shingles.
+    """
+    odd = np.bincount(shingles & (PARITY_BITS - 1), minlength=PARITY_BITS) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
 def _sketch(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in in_parts(batches, "text"):
         sets = shingle_sets(batch["text"], size)
@@ -69,7 +78,8 @@ def _sketch(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
             batch["doc_id"], pa.array([len(s) for s in sets], pa.int64()),
             pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets], pa.binary()),
             pa.array([s[:SKETCH] for s in sets], pa.list_(pa.int64())),
-        ], ["doc_id", "n_shingles", "digest", "sketch"])
+            pa.array([parities(s) for s in sets], pa.list_(pa.int64())),
+        ], ["doc_id", "n_shingles", "digest", "sketch", "parity"])
 
 
 def _similarity(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,38 +133,44 @@ def _meetings(entries: DataFrame) -> DataFrame:
     return entries.join(hubs, "value").filter("doc <> hub").select(F.greatest("doc", "hub").alias("a"), F.least("doc", "hub").alias("b")).distinct()
 
 
-def _signature(sketch: Column) -> list[Column]:
-    """A bitmap with one bit for each value. Two bitmaps never differ in more bits than their sketches in values."""
-    one = F.lit(1).cast("long")
-    bit = lambda v: F.call_function("shiftleft", one, F.shiftright(v, 8).bitwiseAND(63).cast("int"))
-    mine = lambda i: F.filter(sketch, lambda v: v.bitwiseAND(SIGNATURE - 1) == i)
-    return [F.aggregate(mine(i), F.lit(0).cast("long"), lambda bits, v: bits.bitwiseOR(bit(v))).alias(f"bits_{i}") for i in range(SIGNATURE)]
+def _marks(threshold: float) -> list[Column]:
+    """Size and parity bitmap of a set in flat columns, and in how many bits it may differ from a similar set's.
+
+    Sets of this size that reach the threshold differ in `most` shingles at the utmost, and their bitmaps in no
+    more bits. Large sets hit places twice; their bitmaps differ in fewer bits, give or take six standard deviations.
+    """
+    most = F.col("n_shingles") * (2 * (1 - threshold) / (1 + threshold)) + 1e-6
+    odd = (1 - F.pow(F.lit(1 - 2 / PARITY_BITS), most)) / 2
+    limit = F.least(most, odd * PARITY_BITS + F.sqrt(odd * (1 - odd) * PARITY_BITS) * 6).cast("int")
+    return [F.col("n_shingles"), limit.alias("limit"), *[F.col("parity")[i].alias(f"bits_{i}") for i in range(PARITY_BITS // 64)]]
+
+
+def _near_by_marks(x: str, y: str, threshold: float) -> Column:
+    """Whether the marks of two sets leave room for the threshold."""
+    of = lambda name: (F.col(f"{x}.{name}"), F.col(f"{y}.{name}"))
+    differ = sum((F.bit_count(p.bitwiseXOR(q)) for p, q in (of(f"bits_{i}") for i in range(PARITY_BITS // 64))), F.lit(0))
+    return (F.least(*of("n_shingles")) >= F.greatest(*of("n_shingles")) * (threshold - 1e-9)) & (differ <= F.greatest(*of("limit")))
 
 
 def _outsiders_meetings(entries: DataFrame, classes: DataFrame, groups: DataFrame, threshold: float) -> DataFrame:
-    """Pairs from different groups that share a long list and may be similar by size and signature."""
+    """Pairs from different groups that share a long list and may be similar by size and parity."""
     grouped = entries.join(groups, entries["doc"] == groups["node"], "left").select("value", "doc", F.coalesce("component", "doc").alias("of"))
     sizes = grouped.groupBy("value", "of").agg(F.count(F.lit(1)).alias("docs"))
     mixed = sizes.groupBy("value").agg(F.max_by("of", F.struct("docs", "of")).alias("largest"), F.sum("docs").alias("all"), F.max("docs").alias("most"))
     mixed = mixed.filter((F.col("all") > HUBS + 1) & (F.col("most") < F.col("all"))).select("value", "largest")
-    marks = classes.select("doc", "n_shingles", F.size("sketch").alias("n"), *_signature(F.col("sketch")))
-    members = written(grouped.join(mixed, "value").join(marks, "doc"), "members").withColumn("part", F.pmod(F.xxhash64("doc"), F.lit(SPREAD)).cast("int"))
+    members = written(grouped.join(mixed, "value").join(classes.select("doc", *_marks(threshold)), "doc"), "members").withColumn("part", F.pmod(F.xxhash64("doc"), F.lit(SPREAD)).cast("int"))
     x = members.filter("of <> largest").withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1)))).alias("x")
-    y = members.alias("y")
-    differ = sum((F.bit_count(F.col(f"x.bits_{i}").bitwiseXOR(F.col(f"y.bits_{i}"))) for i in range(SIGNATURE)), F.lit(0))
-    least = F.greatest(_shared(F.col("x.n"), threshold), _shared(F.col("y.n"), threshold))
-    near = (
-        (F.col("x.of") != F.col("y.of"))
-        & (F.least("x.n_shingles", "y.n_shingles") >= F.greatest("x.n_shingles", "y.n_shingles") * (threshold - 1e-9))
-        & (differ <= F.col("x.n") + F.col("y.n") - least * 2)
-    )
+    # Few bytes but many comparisons: a fixed number of partitions keeps Spark from merging them into one.
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    y = members.repartition(tasks, "value", "part").alias("y")
+    near = (F.col("x.of") != F.col("y.of")) & _near_by_marks("x", "y", threshold)
     met = x.join(y, (F.col("x.value") == F.col("y.value")) & (F.col("x.part") == F.col("y.part")) & near)
     return met.select(F.greatest("x.doc", "y.doc").alias("a"), F.least("x.doc", "y.doc").alias("b")).distinct()
 
 
 def _estimated(pairs: DataFrame, classes: DataFrame, threshold: float) -> DataFrame:
-    side = lambda c: classes.select(F.col("doc").alias(c), F.col("sketch").alias(f"sketch_{c}"))
-    met = pairs.join(side("a"), "a").join(side("b"), "b")
+    side = lambda c: classes.select(F.col("doc").alias(c), F.col("sketch").alias(f"sketch_{c}"), F.struct(*_marks(threshold)).alias(f"marks_{c}"))
+    met = pairs.join(side("a"), "a").join(side("b"), "b").filter(_near_by_marks("marks_a", "marks_b", threshold))
     near = met.withColumn("estimate", _estimate(F.col("sketch_a"), F.col("sketch_b")))
     return near.filter(_may_reach(F.col("sketch_a"), F.col("sketch_b"), F.col("estimate"), threshold)).select("a", "b", "estimate")
 
@@ -187,9 +203,9 @@ def grouped(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     """
     spark = docs.sparkSession
     rows = docs.select(docs["doc_id"].cast("long").alias("doc_id"), docs["text"].alias("text"))
-    sketches = written(rows.mapInArrow(partial(_sketch, shingle), "doc_id long, n_shingles long, digest binary, sketch array<long>"), "sketches")
+    sketches = written(rows.mapInArrow(partial(_sketch, shingle), "doc_id long, n_shingles long, digest binary, sketch array<long>, parity array<long>"), "sketches")
     classes = written(
-        sketches.filter("digest IS NOT NULL AND doc_id IS NOT NULL").groupBy("digest").agg(F.min("doc_id").alias("doc"), F.first("sketch").alias("sketch"), F.first("n_shingles").alias("n_shingles")), "classes")
+        sketches.filter("digest IS NOT NULL AND doc_id IS NOT NULL").groupBy("digest").agg(F.min("doc_id").alias("doc"), *[F.first(c).alias(c) for c in ("sketch", "n_shingles", "parity")]), "classes")
     threshold = percent / 100
     entries = written(listed(classes, threshold), "lists")
     pairs = written(_estimated(_meetings(entries), classes, threshold), "pairs")
