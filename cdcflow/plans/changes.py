@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from cdcflow.functions import rows as R
-from cdcflow.functions.envelope import decode, decode_list, encode_value
+from cdcflow.functions.envelope import COMMIT, DELETE, decode, decode_list, encode_value
 from cdcflow.operators import changelog as C
 from cdcflow.plans.tables import LogFolder
 from cdcflow.session import run_dir
@@ -19,6 +20,8 @@ from cdcflow.sources.logs import ALL_LOGS, ENTITY_LOGS, LIST_LOGS, LOG_SCHEMA, d
 from cdcflow.sources.sinks import write_log_copy
 
 DEFAULT_AS_OF = "2025-01-01T00:00:00Z"
+#: Offsets that one stretch of a key's history spans.
+HISTORY_STRETCH = 1 << 16
 RECORD_COLUMNS = ["table", "topic", "partition", "offset", "key"]
 
 
@@ -110,6 +113,29 @@ def current_table_keep_deletes(spark: SparkSession, logs_dir: str) -> DataFrame:
     return t.select("table", "key", "offset", "operation", R.row_json("cols").alias("row"))
 
 
+def key_history(spark: SparkSession, logs_dir: str, tables=ENTITY_LOGS) -> DataFrame:
+    """Every version of each key's row, numbered by offset, with the operation that produced it.
+
+    One key may hold a large part of a log. So versions are numbered within stretches of
+    offsets, and each stretch then adds the number of versions in the earlier ones.
+    """
+    d = decoded_messages(spark, logs_dir, tables).where(F.col("key").isNotNull())
+    live = ~F.col("tombstone") & F.coalesce(~F.col("operation").isin(DELETE, COMMIT), F.lit(True))
+    stretch = ["table", "key", "stretch"]
+    placed = d.withColumn("stretch", F.floor(F.col("offset") / HISTORY_STRETCH)).select(
+        *stretch, "offset", F.col("timestamp").alias("changed_at"), "operation", live.alias("live"),
+        F.when(live, R.row_json("cols")).alias("row"),
+        F.row_number().over(Window.partitionBy(*stretch).orderBy("offset", "topic", "partition")).alias("place"))
+    path = run_dir(spark, "history")
+    placed.write.parquet(path)
+    placed = spark.read.schema(placed.schema).parquet(path)
+    earlier = Window.partitionBy("table", "key").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    counts = placed.groupBy(*stretch).agg(F.count(F.lit(1)).alias("n"))
+    before = counts.select(*stretch, F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    return placed.join(before, stretch).select(
+        "table", "key", (F.col("before") + F.col("place")).alias("version"), "offset", "changed_at", "operation", "live", "row")
+
+
 def compact_logs(spark: SparkSession, logs_dir: str, target: str | None = None, tables=ALL_LOGS) -> DataFrame:
     """Broker-style compaction of every log, written in the same layout.
 

@@ -178,3 +178,23 @@ def test_rows_to_changes_law(spark, folder):
     want = M.current(folder, "person_log")
     assert back.keys() == want.keys()
     assert all(parsed(back[k]) == v[2] for k, v in want.items())
+
+
+@pytest.mark.parametrize("stretch", [changes.HISTORY_STRETCH, 50])
+def test_key_history(spark, folder, monkeypatch, stretch):
+    monkeypatch.setattr(changes, "HISTORY_STRETCH", stretch)
+    rows = changes.key_history(spark, folder).collect()
+    got = {(r["table"], r["key"], r["version"]): r for r in rows}
+    by_key = {}
+    for (t, topic, partition, offset), (r, status, env) in model_decoded(folder).items():
+        if r["key"] is not None:
+            by_key.setdefault((t, r["key"]), []).append((offset, topic, partition, r, status, env))
+    want = {(*k, i): v for k, vs in by_key.items() for i, v in enumerate(sorted(vs, key=lambda v: v[:3]), 1)}
+    assert len(rows) == len(want) and got.keys() == want.keys()
+    for k, (offset, _, _, r, status, env) in want.items():
+        operation = M.op_of(env) if status == "ok" else None
+        live = status == "ok" and operation not in ("DELETE", "COMMIT")
+        g = got[k]
+        assert (g["offset"], g["operation"], g["live"]) == (offset, operation, live)
+        assert g["changed_at"].replace(tzinfo=None) == r["timestamp"].replace(tzinfo=None)
+        assert parsed(g["row"]) == (env["Columns"] if live else None)
