@@ -140,6 +140,27 @@ def test_greedy_piece_counts():
         assert counter.count(word) == greedy(word), word
 
 
+def test_greedy_piece_counts_with_bare_mark_and_bytes():
+    starts, more = ["", "a", "ab", "abc"], ["b", "bc", "cab", "ñ", "éa"]
+    counter = token_counts.PieceCounter(starts, more, has_bytes=True)
+
+    def greedy(word):
+        at = max(len(p) for p in starts if word.startswith(p))
+        n = 1
+        while at < len(word):
+            size = max((len(p) for p in more if word.startswith(p, at)), default=0)
+            n, at = n + (1 if size else len(word[at].encode())), at + max(size, 1)
+        return n
+
+    r = random.Random(1)
+    for _ in range(3000):
+        word = "".join(r.choice("aabbccñé字") for _ in range(r.randint(1, 12)))
+        assert counter.count(word) == greedy(word), word
+    assert counter.count("字" * 1000) == 3001
+    assert token_counts.PieceCounter(["", "a"], ["1"]).count("111") == 4
+    assert token_counts.PieceCounter(["a"], ["1"], has_bytes=True).count("1") == 4
+
+
 def test_token_counts(docs):
     found = by_id(token_counts.token_counts(docs, (["w", "one"], ["x"])), "n_words", "n_tokens", "n_unknown")
     assert found[0] == found[1] == (0, 0, 0)
