@@ -1,8 +1,9 @@
 """Drop the lines that a site repeats on many of its pages.
 
-A line counts once per page. Its frequency is the number of the site's pages that hold it,
-divided by all pages of the site; lines above the ratio on at least `min_pages` pages are
-boilerplate and go. Blank lines stay, and a page that loses all its lines keeps an empty text.
+A line counts once per page, and pages with the same lines count as one, so copies of a document
+don't make its lines boilerplate. A line's frequency is the number of the site's different pages
+that hold it, divided by all different pages of the site; lines above the ratio on at least
+`min_pages` pages are boilerplate and go. Blank lines stay, and a page that loses all its lines keeps an empty text.
 Null texts stay null; pages without a site form one site of their own.
 """
 
@@ -30,8 +31,9 @@ def boilerplate(pages: DataFrame, site: Column, text: Column, max_share: float =
     has at most n / max_share of them.
     """
     hashes = F.transform(F.filter(F.split(text, "\n", -1), lambda x: x.rlike(WORD)), _line_hash)
-    # -1 marks the page itself, so pages and their lines are counted in one pass
-    found = pages.select(site.alias("site"), F.explode(F.array_union(F.array(F.lit(None).cast("long")), F.coalesce(hashes, F.array().cast("array<long>")))).alias("line"))
+    different = pages.select(site.alias("site"), F.coalesce(F.array_distinct(hashes), F.array().cast("array<long>")).alias("held")).distinct()
+    # null marks the page itself, so pages and their lines are counted in one pass
+    found = different.select("site", F.explode(F.concat(F.array(F.lit(None).cast("long")), "held")).alias("line"))
     counts = found.groupBy("site", "line").agg(F.count(F.lit(1)).alias("pages")).filter(F.col("line").isNull() | (F.col("pages") >= min_pages))
     per_site = counts.groupBy("site").agg(
         F.max(F.when(F.col("line").isNull(), F.col("pages"))).alias("total"),

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from cdcflow.llm import decontamination, html, languages, lines, near_duplicates, packing, passages, quality, token_counts, urls
 from cdcflow.llm.components import components
 from cdcflow.llm.words import LETTERED, SPACED, hashed_words
@@ -83,6 +84,17 @@ def test_lines_of_a_site(spark):
     assert found[51][0] == "same on all pages"
 
 
+def test_one_of_many_copies_stays_whole(spark, tmp_path):
+    page = lambda seed: "\n".join(prose(12, seed + i) + " the of and" for i in range(8))
+    rows = [(i, page(9000) if i < 10 else page(100 * i) + "\nsame on all other pages", "xx", "s", 0, "x") for i in range(40)]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, prose(30, 7))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    whole = defaultdict(dict)
+    for r in corpus_pipeline.run(spark, str(tmp_path)).collect():
+        whole[r.doc_id][r.piece] = r.text
+    assert {i: "".join(t for _, t in sorted(x.items())) for i, x in whole.items()} == {0: page(9000), **{i: page(100 * i) for i in range(10, 40)}}
+
+
 def test_url_rules(spark):
     rules = spark.createDataFrame([("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block")], "host string, path string, verdict string")
     given = {
