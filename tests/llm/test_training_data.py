@@ -236,6 +236,14 @@ def test_shared_passages(docs):
     assert not found & {0, 1, 2, 3, 4, 5, 6, 7, 12}
 
 
+def test_passage_repeated_more_often_than_elsewhere(spark):
+    shared = prose(60, 50)
+    rows = [(1, " ".join(f"{prose(70, 60 + i)} {shared}" for i in range(4))), (2, f"{prose(80, 70)} {shared} {prose(80, 71)}")]
+    found = passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    covered = {i for r in found if r.doc_id == 1 for i in range(r.first_word, r.end_word)}
+    assert all(set(range(at, at + 60)) <= covered for at in range(70, 520, 130))
+
+
 def test_languages(spark):
     texts = {"aa": "the cat and the dog of that house were in the garden ", "bb": "der hund und die katze waren nicht im garten "}
     rows = [(i, texts[lang] * 5, lang) for i, lang in enumerate(["aa", "bb"] * 10)] + [(90, None, "aa"), (91, "12 !", "bb"), (92, "The garden of that cat", None)]
