@@ -244,6 +244,16 @@ def test_passage_repeated_more_often_than_elsewhere(spark):
     assert all(set(range(at, at + 60)) <= covered for at in range(70, 520, 130))
 
 
+def test_passages_with_other_words_between(spark):
+    first, second = prose(60, 80), prose(60, 81)
+    rows = [(i, f"{prose(30, 82 + i)} {first} {prose(70, 90 + i)} {second} {prose(30, 84 + i)}") for i in range(2)]
+    found = passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    for i in range(2):
+        covered = {k for r in found if r.doc_id == i for k in range(r.first_word, r.end_word)}
+        assert {*range(30, 90), *range(160, 220)} <= covered
+        assert len(covered) < 140
+
+
 def test_languages(spark):
     texts = {"aa": "the cat and the dog of that house were in the garden ", "bb": "der hund und die katze waren nicht im garten "}
     rows = [(i, texts[lang] * 5, lang) for i, lang in enumerate(["aa", "bb"] * 10)] + [(90, None, "aa"), (91, "12 !", "bb"), (92, "The garden of that cat", None)]
