@@ -7,13 +7,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cdcflow.llm import decontamination, html, languages, lines, near_duplicates, packing, passages, quality, token_counts, urls
+from cdcflow.llm import decontamination, html, languages, lines, near_duplicates, packing, passages, quality, token_counts, token_files, urls
+from cdcflow.session import run_dir
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def _vocabulary(name: str) -> str:
+    if "TOKENIZER_DIR" not in os.environ:
+        raise ValueError(f"name a tokenizer file, or set TOKENIZER_DIR to the folder that holds {name}")
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The place of every piece of every document in sequences of 2,048 words."""
     return packing.packed(_table(spark, folder, "documents"))
@@ -41,7 +48,7 @@ def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def count_tokens(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
     """Greedy word pieces of every document; `tokenizer` is a sentencepiece model file, by default that in TOKENIZER_DIR."""
-    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    tokenizer = tokenizer or _vocabulary("piece_bpe_32k.model")
     return token_counts.token_counts(_table(spark, folder, "documents"), token_counts.sentencepiece_vocabulary(tokenizer))
 
 
@@ -75,3 +82,15 @@ def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def find_shared_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of 50 words or more that a document shares with another one."""
     return passages.shared_passages(_table(spark, folder, "documents"))
+
+
+def write_and_read_tokens(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Place, length and checksum of every document's token ids, read back from the files they were written to.
+
+    `tokenizer` is a file of the tokenizers library, by default that in TOKENIZER_DIR.
+    """
+    with open(tokenizer or _vocabulary("word_bpe_49k.json"), encoding="utf-8") as file:
+        model = file.read()
+    path = run_dir(spark, "tokens")
+    token_files.write_tokens(_table(spark, folder, "documents"), path, model, end_id=1)
+    return token_files.read_tokens(spark, path)
