@@ -39,6 +39,8 @@ HUBS = 8
 SPREAD = 16
 #: Bits in the parity bitmap of a set.
 PARITY_BITS = 512
+#: Bits in the bitmap of documents whose texts are compared; it is sent to all tasks.
+MEMBER_BITS = 1 << 25
 #: How far the estimate from sketches may fall short of the threshold.
 MARGIN = 0.2
 
@@ -176,8 +178,16 @@ def _estimated(pairs: DataFrame, classes: DataFrame, threshold: float) -> DataFr
 
 
 def _texts(rows: DataFrame, pairs: DataFrame) -> DataFrame:
-    members = pairs.select(F.col("a").alias("doc_id")).unionByName(pairs.select(F.col("b").alias("doc_id"))).distinct()
-    return written(rows.join(members, "doc_id").dropDuplicates(["doc_id"]), "texts")
+    """The texts of all documents in the pairs.
+
+    A bitmap of fixed size, kept in words of 64 bits, holds back most other texts before they are shuffled.
+    """
+    members = written(pairs.select(F.col("a").alias("doc_id")).unionByName(pairs.select(F.col("b").alias("doc_id"))).distinct(), "members")
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(MEMBER_BITS))
+    bit = F.shiftright(place, 6).alias("word"), F.expr(f"shiftleft(1L, cast(pmod(xxhash64(doc_id), {MEMBER_BITS}) & 63 AS int))").alias("bit")
+    words = members.select(*bit).groupBy("word").agg(F.bit_or("bit").alias("bits"))
+    likely = rows.select("*", *bit).join(F.broadcast(words), "word").filter(F.col("bit").bitwiseAND(F.col("bits")) != 0).select("doc_id", "text")
+    return written(likely.join(members, "doc_id").dropDuplicates(["doc_id"]), "texts")
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:

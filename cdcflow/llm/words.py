@@ -16,15 +16,19 @@ _MIX = np.uint64(0xBF58476D1CE4E5B9)
 
 
 def byte_classes(separators: bytes) -> np.ndarray:
-    """A table from UTF-8 byte to word byte: 0 for the separators, A-Z lower-cased, others as they are."""
+    """A table from UTF-8 byte to word byte: 0 for the separators, A-Z lower-cased, others as they are.
+
+    A NUL that is no separator becomes 255, which no text holds.
+    """
     table = np.arange(256, dtype=np.uint8)
+    table[0] = 255
     table[65:91] += 32
     table[list(separators)] = 0
     return table
 
 
 #: Words are runs without ASCII white space.
-SPACED = byte_classes(bytes([0, 32, *range(9, 14)]))
+SPACED = byte_classes(bytes([32, *range(9, 14)]))
 #: Words are runs of ASCII letters, digits and all characters beyond ASCII.
 LETTERED = byte_classes(bytes([*range(0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)]))
 

@@ -30,7 +30,7 @@ def edited(text: str, at: list[int]) -> str:
 
 
 BASE = prose(200, 1)
-ODD = [None, "", " \n\t", "One", "one two", "Ünï\u00a0code 3 ***", "a b c a b c a b c\na b c a b c a b c\n\nx", "w " * 3000]
+ODD = [None, "", " \n\t", "One", "one two", "Ünï\u00a0code 3 ***", "a b c a b c a b c\na b c a b c a b c\n\nx", "w " * 3000, "a\x00b c d e", "a b c d e"]
 TEXTS = [*ODD, BASE, BASE.upper().replace("É", "é").replace("Ü", "ü"), edited(BASE, [20]), edited(BASE, list(range(0, 200, 5))), prose(300, 2), prose(90, 3) + "\n" + BASE]
 
 
@@ -44,7 +44,7 @@ def by_id(frame, *columns):
     return {r[0]: tuple(r)[1:] for r in frame.select("doc_id", *columns).collect()}
 
 
-@pytest.mark.parametrize(("classes", "pattern"), [(SPACED, r"[^\x00\x20\x09-\x0D]+"), (LETTERED, r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")])
+@pytest.mark.parametrize(("classes", "pattern"), [(SPACED, r"[^\x20\x09-\x0D]+"), (LETTERED, r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")])
 def test_word_hashes_agree_with_words(classes, pattern):
     lower = [re.sub("[A-Z]", lambda m: m[0].lower(), t or "") for t in TEXTS]
     found = hashed_words(pa.array(TEXTS), classes)
