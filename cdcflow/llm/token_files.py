@@ -24,6 +24,7 @@ themselves; rows without an id come first. An empty table gives no documents. Ot
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Callable, Iterator
 from functools import lru_cache, partial
@@ -43,9 +44,9 @@ MARK = b"DACTOK01"
 STRIDE = 512
 SPACES = (b" ", b"\t", b"\n", b"\x0b", b"\x0c", b"\r")
 #: A file is closed once it holds so many tokens.
-FILE_TOKENS = 1 << 23
-#: Words whose ids a Python worker remembers, and bytes of text that are encoded at once.
-_REMEMBERED, _PIECE = 1 << 20, 4 << 20
+FILE_TOKENS = 1 << 22
+#: Words whose ids a Python worker remembers, words that the tokenizer gets at once, and bytes of text that are looked up at once.
+_REMEMBERED, _WORDS, _PIECE = 1 << 20, 1 << 12, 4 << 20
 
 
 def packed_levels(ids: np.ndarray) -> bytes:
@@ -130,6 +131,7 @@ def _word_encoder(tokenizer: str) -> Callable[[list[bytes]], tuple[np.ndarray, n
 
     What was encoded once is remembered while the Python worker lives.
     """
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs a worker for each core
     from tokenizers import Tokenizer
 
     model = Tokenizer.from_str(tokenizer)
@@ -143,13 +145,15 @@ def _word_encoder(tokenizer: str) -> Callable[[list[bytes]], tuple[np.ndarray, n
         if len(known) > _REMEMBERED:
             known.clear()
             first, flat = np.zeros(1, np.int64), np.zeros(0, np.uint32)
-        new = list(set(words).difference(known))
+        new, firsts, flats, total = list(set(words).difference(known)), [first], [flat], len(flat)
+        for part in (new[i : i + _WORDS] for i in range(0, len(new), _WORDS)):
+            made = [e.ids for e in model.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)]
+            known.update(zip(part, range(len(known), len(known) + len(part)), strict=True))
+            firsts.append(np.cumsum(np.fromiter(map(len, made), np.int64, len(made))) + total)
+            total = int(firsts[-1][-1])
+            flats.append(np.fromiter(chain.from_iterable(made), np.uint32))
         if new:
-            made = [e.ids for e in model.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)]
-            known.update(zip(new, range(len(known), len(known) + len(new)), strict=True))
-            ends = np.cumsum(np.fromiter(map(len, made), np.int64, len(made)))
-            first = np.concatenate([first, ends + len(flat)])
-            flat = np.concatenate([flat, np.fromiter(chain.from_iterable(made), np.uint32, int(ends[-1]))])
+            first, flat = np.concatenate(firsts), np.concatenate(flats)
         at = np.fromiter(map(known.__getitem__, words), np.int64, len(words))
         sizes = first[at + 1] - first[at]
         ends = np.concatenate([[0], np.cumsum(sizes)])
@@ -216,7 +220,8 @@ def _documents(with_ids: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
             file = TokenFile(content.as_buffer())
             ends = file.ends.astype(np.int64)
             starts = np.concatenate([[0], ends[:-1]])
-            ids = [file.between(a, b).astype("<u4") for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
+            all_ids = file.between(0, file.tokens).astype("<u4")
+            ids = [all_ids[a:b] for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
             columns = {
                 "partition": pa.array(np.full(len(ends), file.partition, np.int64)), "doc_id": pa.array(file.doc_ids, mask=file.has_id == 0),
                 "place": pa.array(starts + file.before), "n_tokens": pa.array(ends - starts),
