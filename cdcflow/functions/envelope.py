@@ -44,26 +44,39 @@ DELETE = "DELETE"
 COMMIT = "COMMIT"
 
 
+#: The end of an object or list, followed by the end of a list: what may close a wrapping list too early.
+_MAY_CLOSE = r"[}\]]\s*\]"
+#: Texts of any length, and JSON only.
+_ANY_LENGTH = {"maxStringLen": "2147483647", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
+
+
+def _wrapped(before: str, value: Column, after: str) -> Column:
+    return F.concat(F.lit(before), value.cast("string"), F.lit(after))
+
+
 def parse_value(value: Column) -> Column:
     """VARIANT of a value that is valid UTF-8 JSON, else NULL.
 
     The parser ignores text behind the end of a value, so the value is parsed as the only
-    element of a list, where such text is an error.
+    element of a list, where such text is an error unless it closes the list itself. A value that may do
+    so is also parsed as a member of an object, which the same text can't close.
     """
-    listed = F.try_parse_json(F.concat(F.lit("["), value.cast("string"), F.lit("]")))
+    listed = F.try_parse_json(_wrapped("[", value, "]"))
     found = F.filter(F.array(F.try_variant_get(listed, "$", "array<variant>")), lambda x: F.size(x) == 1)
-    return F.when(F.is_valid_utf8(value), F.get(F.get(found, F.lit(0)), F.lit(0)))
+    whole = ~value.cast("string").rlike(_MAY_CLOSE) | F.try_parse_json(_wrapped('{"v":', value, "}")).isNotNull()
+    return F.when(F.is_valid_utf8(value) & whole, F.get(F.get(found, F.lit(0)), F.lit(0)))
 
 
-def _parsed_at_any_length(value: Column) -> Column:
-    """The envelope of a value that the VARIANT parser rejects for a very long text or a repeated
-    member name, else NULL. Of repeated members the last one counts.
+def _parsed_at_any_length(value: Column, type_: T.DataType) -> Column:
+    """A value that the VARIANT parser rejects for a very long text or a repeated member name, as struct with the field
+    ``v``, NULL if the value isn't JSON. Of repeated members the last one counts.
 
-    The value is parsed as the only element of a list, so text behind its end is an error.
+    Text behind the end of the value is an error in at least one of two wrappers, as in ``parse_value``.
     """
-    schema = T.StructType([T.StructField("v", T.ArrayType(ENVELOPE_SCHEMA)), T.StructField("broken", T.StringType())])
-    text = F.concat(F.lit('{"v":['), value.cast("string"), F.lit("]}"))
-    return F.from_json(text, schema, {"maxStringLen": "2147483647", "columnNameOfCorruptRecord": "broken"})
+    broken = T.StructField("broken", T.StringType())
+    listed = F.from_json(_wrapped('{"v":[', value, "]}"), T.StructType([T.StructField("v", T.ArrayType(type_)), broken]), _ANY_LENGTH)
+    member = F.from_json(_wrapped('{"v":', value, "}"), T.StructType([T.StructField("v", type_), broken]), _ANY_LENGTH)
+    return F.when(listed["broken"].isNull() & (F.size(listed["v"]) == 1), member)
 
 
 def _last_of_each_name(cols: Column) -> Column:
@@ -86,8 +99,8 @@ def decode(records: DataFrame) -> DataFrame:
     """
     staged = records.withColumn("_env", parse_value(F.col("value")))
     rejected = F.col("_env").isNull() & F.is_valid_utf8("value")
-    staged = staged.withColumn("_long", F.when(rejected, _parsed_at_any_length(F.col("value"))))
-    whole = F.when(F.col("_long.broken").isNull() & (F.size("_long.v") == 1), F.get("_long.v", F.lit(0)))
+    staged = staged.withColumn("_long", F.when(rejected, _parsed_at_any_length(F.col("value"), ENVELOPE_SCHEMA)))
+    whole = F.when(F.col("_long.broken").isNull(), F.col("_long.v"))
     typed = {f.name: F.coalesce(F.try_variant_get(F.col("_env"), f"$.{f.name}", f.dataType.simpleString()),
                                 _last_of_each_name(whole[COLUMNS]) if f.name == COLUMNS else whole[f.name])
              for f in ENVELOPE_SCHEMA.fields}
@@ -147,6 +160,9 @@ def decode_list(records: DataFrame) -> DataFrame:
     """
     arr = F.try_variant_get(parse_value(F.col("value")), "$", "array<variant>")
     staged = records.withColumn("_arr", arr)
+    rejected = F.col("_arr").isNull() & F.is_valid_utf8("value")
+    element = T.StructType([*ENVELOPE_SCHEMA.fields, T.StructField(ELEMENT_KEY, T.StringType())])
+    staged = staged.withColumn("_long", F.when(rejected, _parsed_at_any_length(F.col("value"), T.ArrayType(element))))
     elements = F.transform(
         F.col("_arr"),
         lambda e: F.struct(
@@ -157,7 +173,14 @@ def decode_list(records: DataFrame) -> DataFrame:
             F.try_variant_get(e, f"$.{ELEMENT_KEY}", "string").alias("key"),
         ),
     )
-    staged = staged.withColumn("_el", elements)
+    long_elements = F.transform(
+        F.when(F.col("_long.broken").isNull(), F.col("_long.v")),
+        lambda e: F.struct(
+            _last_of_each_name(e[COLUMNS]).alias("cols"), e[TIMESTAMP].alias("source_ms"), e[OPERATION].alias("operation"),
+            e[PRIMARY_KEYS].alias("primary_keys"), e[ELEMENT_KEY].alias("key"),
+        ),
+    )
+    staged = staged.withColumn("_el", F.coalesce(elements, long_elements))
     valid = F.col("_el").isNotNull() & F.forall(F.col("_el"), lambda e: e["cols"].isNotNull())
     empty = F.array().cast(staged.schema["_el"].dataType.simpleString())
     out = staged.select(

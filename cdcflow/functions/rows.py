@@ -28,6 +28,12 @@ def row_json(row: Column | str) -> Column:
     return F.to_json(col_(row))
 
 
+def parsed_row(text: Column | str) -> Column:
+    """The row whose JSON text this is; NULL for NULL."""
+    at_any_length = F.from_json(col_(text), ROW_TYPE, {"maxStringLen": "2147483647"})
+    return F.coalesce(F.try_variant_get(F.try_parse_json(col_(text)), "$", ROW_TYPE), at_any_length)
+
+
 def merge(left: Column | str, right: Column | str) -> Column:
     """Union of two rows' members; the right row wins on shared names.
 

@@ -115,6 +115,13 @@ def current_table(
     return latest.where(~dead).drop("tombstone")
 
 
+def removed_keys(changes: DataFrame) -> DataFrame:
+    """``key`` of every key whose last record, COMMIT markers aside, is a tombstone or a DELETE."""
+    valid = changes.where(F.col("key").isNotNull()).withColumn("corrupt", F.col("corrupt") | is_op(COMMIT))
+    latest = _latest(valid.select("key", "offset", "operation", "tombstone", "corrupt"), ["key"])
+    return latest.where(F.col("tombstone") | is_op(DELETE)).select("key")
+
+
 def compact(records: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
     """Broker-style compaction: the highest-offset record of every non-NULL key, as stored."""
     w = Window.partitionBy(*(partition_by or ["key"])).orderBy(F.col("offset").desc())

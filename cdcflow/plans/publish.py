@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cdcflow.functions import rows as R
-from cdcflow.functions.envelope import UPDATE, envelope_struct
+from cdcflow.functions.envelope import UPDATE, decode, envelope_struct
 from cdcflow.plans.denormalize import ADDRESSES, LINKS, PERSONS, address_lists
 from cdcflow.plans.documents import publish_lists, read_lists
 from cdcflow.plans.tables import LogFolder
@@ -60,5 +60,4 @@ def write_log(spark: SparkSession, logs_dir: str, cut: str = "2025-01-01T00:00:0
     target = target or run_dir(spark, "published")
     publish_log(changes.select("key", value.alias("value")), target, topic, publication=publication)
     back = read_published(spark, target, topic)
-    parsed = F.try_variant_get(F.try_parse_json(F.col("value").cast("string")), "$.Columns", R.ROW_TYPE)
-    return back.select("key", F.col("value").isNull().alias("removed"), R.row_json(parsed).alias("value"))
+    return decode(back).select("key", F.col("tombstone").alias("removed"), R.row_json("cols").alias("value"))

@@ -5,7 +5,7 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from cdcflow.functions.envelope import decode
+from cdcflow.functions.envelope import decode, decode_list
 from cdcflow.operators.changelog import current_table
 from cdcflow.plans.denormalize import namespaced_documents
 from cdcflow.plans.documents import document_lists_all_types, publish_document_lists
@@ -34,7 +34,8 @@ def test_long_text_is_a_valid_newest_row(spark):
 
 
 def test_repeated_member_names_and_broken_values(spark):
-    values = ['{"Columns":{"a":1,"b":2,"a":3}}', '{"Columns":{"a":1', '{"Columns":{"a":1}} x', '{"Columns":{"a":1,"a":2}} {}', '{"Columns":{"a":1}},{"Columns":{}}', "[]"]
+    values = ['{"Columns":{"a":1,"b":2,"a":3}}', '{"Columns":{"a":1', '{"Columns":{"a":1}} x', '{"Columns":{"a":1,"a":2}} {}', '{"Columns":{"a":1}},{"Columns":{}}', "[]",
+              "{'Columns':{'a':1}}", '{"Columns":{"a":NaN}}', '{"Columns":{"a":1}}] junk', '{"Columns":{"a":1}}],"v":[{"Columns":{"b":2}}', '{"Columns":{"a":1}}}, {"v":{"Columns":{}}']
     found = decode(frame(spark, [record(str(i), v, i) for i, v in enumerate(values)]))
     rows = {r.key: (r.corrupt, r.cols) for r in found.select("key", "corrupt", F.to_json("cols").alias("cols")).collect()}
     assert json.loads(rows["0"][1]) == {"a": 3, "b": 2}
@@ -42,6 +43,19 @@ def test_repeated_member_names_and_broken_values(spark):
     assert all(rows[str(i)][0] for i in range(1, len(values)))
 
 
+def test_lists_with_long_texts_and_repeated_names(spark):
+    one = '[{"Columns":{"a":1,"b":[[2]]}} ]'
+    values = [one, '[{"Columns":{"a":1,"a":2},"Key":"K"}]', one + " x", one + "] x", '[{"Columns":{"a":1,"a":2}}]] x', "[{'Columns':{}}]", '[{"Columns":1}]', "{}"]
+    long = frame(spark, [record("long", "{}", 9)]).withColumn(
+        "value", F.concat(F.lit('[{"Columns":{"data":"'), F.repeat(F.lit("x"), 21_000_000), F.lit('"}}]')).cast("binary"))
+    found = decode_list(frame(spark, [record(str(i), v, i) for i, v in enumerate(values)]).unionByName(long))
+    shown = found.select("key", "corrupt", F.to_json(F.col("elements")[0]["cols"]).alias("cols"), F.col("elements")[0]["key"].alias("element")).collect()
+    rows = {r.key: r for r in shown}
+    assert {k for k, r in rows.items() if not r.corrupt} == {"0", "1", "long"}
+    assert (rows["1"].cols, rows["1"].element) == ('{"a":2}', "K")
+    assert len(rows["long"].cols) == 21_000_000 + len('{"data":""}')
+
+
 def folder(spark, path, **logs):
     for log in ENTITY_LOGS:
         frame(spark, logs.get(log, [])).write.mode("append").parquet(f"{path}/{log}.parquet")

@@ -14,13 +14,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from cdcflow.plans import anonymize as A
-from cdcflow.plans import changes, documents, enrich, profiles
+from cdcflow.plans import changes, documents, enrich, profiles, rosters
 from cdcflow.plans import denormalize as D
 from cdcflow.plans.tables import LogFolder
 from cdcflow.streaming import stateless, views
 from tests.conftest import data_root, parsed
 
-LOGS = ["person_log", "address_log", "person_address_log", "attribute_log", "document_log", "geo_log"]
+LOGS = ["person_log", "address_log", "person_address_log", "attribute_log", "document_log", "geo_log", "roster_log"]
 
 
 def split_logs(src: str, parts: int = 4, seed: int = 7) -> dict:
@@ -128,6 +128,21 @@ def test_stream_documents_and_profiles(spark, split, tmp_path):
         assert _docs_equal(got[k]["document"], w["document"]), k
 
 
+def test_stream_attributes_and_teams(spark, split, tmp_path):
+    every = split[1]
+    out = run_twice(lambda **kw: views.stream_attach_fields(spark, **kw), split, tmp_path / "a").collect()
+    want = {r["key"]: r for r in enrich.attach_attributes(spark, every).collect()}
+    got = {k[0]: v for k, v in _live(out, ["key"], "row").items()}
+    assert got.keys() == want.keys()
+    assert all(got[k]["attributes"] == w["attributes"] and parsed(got[k]["row"]) == parsed(w["row"]) for k, w in want.items())
+    assert all(r["attributes"] is None for r in out if r["row"] is None)
+
+    out = run_twice(lambda **kw: views.stream_team_roster_documents(spark, **kw), split, tmp_path / "t").collect()
+    want = {r["key"]: r for r in rosters.team_roster_documents(spark, every).collect()}
+    assert {r["key"]: (r["member_count"], parsed(r["document"])) for r in out} == \
+        {k: (w["member_count"], parsed(w["document"])) for k, w in want.items()}
+
+
 def test_stateless_streams(spark, split, tmp_path):
     every = split[1]
     key = ("table", "topic", "partition", "offset")
@@ -164,10 +179,13 @@ STEPS = [
 ]
 
 
-def _write_step(folder, i, table, key, cols):
-    value = None if cols is None else json.dumps(
-        {"Columns": cols, "Timestamp": 1700000000000 + i, "Operation": "UPDATE", "PrimaryKeys": [list(cols)[0]]}
-    ).encode()
+def _write_step(folder, i, table, key, cols, written_as=None):
+    value = None
+    if cols is not None:
+        value = json.dumps({"Columns": cols, "Timestamp": 1700000000000 + i, "Operation": "UPDATE", "PrimaryKeys": [list(cols)[0]]})
+        for number, text in (written_as or {}).items():
+            value = value.replace(number, text)
+        value = value.encode()
     schema = pa.schema([("key", pa.string()), ("value", pa.binary()), ("topic", pa.string()),
                         ("partition", pa.int32()), ("offset", pa.int64()), ("timestamp", pa.timestamp("us", tz="UTC"))])
     t = pa.table({"key": [key], "value": [value], "topic": [f"REPLICATION-T-test-{table}"], "partition": [0],
@@ -215,6 +233,39 @@ def test_moves_between_parents_across_a_restart(spark, tmp_path):
     ]
 
 
+def _emitted(spark, fn, tmp_path, tables, steps):
+    """What each single record makes a stream emit: row of (key, ...) by step."""
+    logs, target, ckpt = (str(tmp_path / d) for d in ("logs", "out", "ckpt"))
+    for t in tables:
+        os.makedirs(f"{logs}/{t}.parquet", exist_ok=True)
+    seen, found = set(), []
+    for i, (table, key, cols) in enumerate(steps):
+        _write_step(logs, i, table, key, cols, {"0.5": "0.12345678901234567891"})
+        fn(spark, logs, target=target, checkpoint=ckpt)
+        rows = spark.read.parquet(target).collect()
+        found.append([r for r in rows if (r["key"], r["version"]) not in seen])
+        seen |= {(r["key"], r["version"]) for r in rows}
+    return found
+
+
+def test_attributes_give_way_to_the_next(spark, tmp_path):
+    # Made-up changes; the number has more digits than a double holds, and one name is a number.
+    attribute = lambda i, name, value, position, person="P1": ("attribute_log", i, {"attributeid": i, "personid": person, "name": name, "value": value, "position": position})
+    steps = [
+        attribute("A1", "Diet", "none", None),
+        ("person_log", "P1", {"personid": "P1", "diet": "own", "amount": 0.5}),
+        attribute("A2", "DIET", "vegan", 3),
+        attribute("A2", "other", "vegan", 3),
+        attribute("A1", "Diet", "none", None, "P2"),
+        attribute("A3", 7, True, 1),
+    ]
+    found = _emitted(spark, views.stream_attach_fields, tmp_path, ["person_log", "attribute_log"], steps)
+    assert [[r["attributes"] for r in rows] for rows in found] == [
+        [], [{"diet": '"none"'}], [{"diet": '"vegan"'}], [{"diet": '"none"', "other": '"vegan"'}], [{"other": '"vegan"'}], [{"other": '"vegan"', "7": "true"}]]
+    assert [parsed(rows[0]["row"])["diet"] for rows in found[1:]] == ["none", "vegan", "none", "own", "own"]
+    assert all('"amount":0.12345678901234567891' in rows[0]["row"] for rows in found[1:])
+
+
 def test_stream_read_logs_equals_batch_read(spark, split, tmp_path):
     out = run_twice(lambda **kw: stateless.stream_read_logs(spark, tables=LOGS, **kw), split, tmp_path).collect()
     want = changes.read_all_logs(spark, split[1], tables=LOGS).collect()
