@@ -13,6 +13,9 @@ NULL value means an empty list.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -44,8 +47,6 @@ DELETE = "DELETE"
 COMMIT = "COMMIT"
 
 
-#: The end of an object or list, followed by the end of a list: what may close a wrapping list too early.
-_MAY_CLOSE = r"[}\]]\s*\]"
 #: Texts of any length, and JSON only.
 _ANY_LENGTH = {"maxStringLen": "2147483647", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
 
@@ -54,17 +55,23 @@ def _wrapped(before: str, value: Column, after: str) -> Column:
     return F.concat(F.lit(before), value.cast("string"), F.lit(after))
 
 
+def _may_close(text: Column) -> Column:
+    """Whether a value has what it takes to close a wrapping object too early: it is a list, or one
+    of its closing braces is followed by another, with or without white space between them."""
+    followed = [F.contains(text, F.lit("}" + c)) for c in ("}", " ", "\n", "\r", "\t")]
+    return reduce(or_, followed, F.startswith(F.ltrim(text, F.lit(" \n\r\t")), F.lit("[")))
+
+
 def parse_value(value: Column) -> Column:
     """VARIANT of a value that is valid UTF-8 JSON, else NULL.
 
-    The parser ignores text behind the end of a value, so the value is parsed as the only
-    element of a list, where such text is an error unless it closes the list itself. A value that may do
-    so is also parsed as a member of an object, which the same text can't close.
+    The parser ignores text behind the end of a value, so the value is parsed as the member of an
+    object, where such text is an error unless it closes the object itself. A value that may do
+    so is also parsed as the element of a list, which the same text can't close.
     """
-    listed = F.try_parse_json(_wrapped("[", value, "]"))
-    found = F.filter(F.array(F.try_variant_get(listed, "$", "array<variant>")), lambda x: F.size(x) == 1)
-    whole = ~value.cast("string").rlike(_MAY_CLOSE) | F.try_parse_json(_wrapped('{"v":', value, "}")).isNotNull()
-    return F.when(F.is_valid_utf8(value) & whole, F.get(F.get(found, F.lit(0)), F.lit(0)))
+    member = F.try_variant_get(F.try_parse_json(_wrapped('{"v":', value, "}")), "$.v", "variant")
+    whole = ~_may_close(value.cast("string")) | F.try_parse_json(_wrapped("[", value, "]")).isNotNull()
+    return F.when(F.is_valid_utf8(value) & whole, member)
 
 
 def _parsed_at_any_length(value: Column, type_: T.DataType) -> Column:
