@@ -10,6 +10,7 @@ import os
 import random
 
 import pyarrow as pa
+import pyarrow.compute
 import pyarrow.parquet as pq
 import pytest
 
@@ -17,17 +18,17 @@ from cdcflow.plans import anonymize as A
 from cdcflow.plans import changes, documents, enrich, profiles, rosters
 from cdcflow.plans import denormalize as D
 from cdcflow.plans.tables import LogFolder
-from cdcflow.streaming import stateless, views
+from cdcflow.streaming import published, stateless, views
 from tests.conftest import data_root, parsed
 
 LOGS = ["person_log", "address_log", "person_address_log", "attribute_log", "document_log", "geo_log", "roster_log"]
 
 
-def split_logs(src: str, parts: int = 4, seed: int = 7) -> dict:
+def split_logs(src: str, parts: int = 4, seed: int = 7, logs=LOGS) -> dict:
     """Cut each log into shuffled parts: table -> list of Arrow tables."""
     rng = random.Random(seed)
     out = {}
-    for t in LOGS:
+    for t in logs:
         table = pq.read_table(f"{src}/{t}.parquet")
         idx = list(range(table.num_rows))
         rng.shuffle(idx)
@@ -143,6 +144,37 @@ def test_stream_attributes_and_teams(spark, split, tmp_path):
         {k: (w["member_count"], parsed(w["document"])) for k, w in want.items()}
 
 
+def test_documents_from_published_masked_logs(spark, split, tmp_path):
+    run = lambda **kw: published.stream_anonymized_denormalize(spark, salt="pepper", **kw)
+    out = run_twice(run, split, tmp_path).collect()
+    want = {r["key"]: r for r in A.anonymized_denormalize(spark, split[1], salt="pepper").collect()}
+    got = {k[0]: v for k, v in _live(out, ["key"], "document").items()}
+    assert got.keys() == want.keys()
+    assert all(got[k]["address_count"] == w["address_count"] and _docs_equal(got[k]["document"], w["document"]) for k, w in want.items())
+    plain = {r["key"]: r["address_count"] for r in D.denormalize(LogFolder(spark, split[1])).collect()}
+    assert {k: r["address_count"] for k, r in got.items()} == plain
+
+
+def test_documents_of_each_namespace(spark, tmp_path):
+    parts = split_logs(os.path.join(data_root(), "odd"), logs=published.CLUB_LOGS.values())
+    late = pa.compute.match_substring(parts["club_person_log"][0]["topic"], "OLB")
+    assert pa.compute.sum(late).as_py() > 0
+    for chunks in parts.values():  # one namespace first appears in the second run
+        for i in (0, 1):
+            is_late = pa.compute.match_substring(chunks[i]["topic"], "OLB")
+            chunks[i + 2] = pa.concat_tables([chunks[i + 2], chunks[i].filter(is_late)])
+            chunks[i] = chunks[i].filter(pa.compute.invert(is_late))
+    every = str(tmp_path / "all")
+    write_parts(parts, every, range(4))
+    out = run_twice(lambda **kw: published.stream_namespaced_denormalize(spark, **kw), (parts, every), tmp_path).collect()
+    batch = D.namespaced_documents(LogFolder(spark, paths={log: f"{every}/{t}.parquet" for log, t in published.CLUB_LOGS.items()}))
+    want = {(r["tenant"], r["deployment"], r["key"]): r for r in batch.collect()}
+    got = _live(out, ["tenant", "deployment", "key"], "document")
+    assert got.keys() == want.keys() and len({k[:2] for k in want}) > 3
+    assert all(got[k]["address_count"] == w["address_count"] and _docs_equal(got[k]["document"], w["document"]) for k, w in want.items())
+    assert {f"topic={t}-{d}-persondocument" for t, d, _ in want} <= set(os.listdir(tmp_path / "out"))
+
+
 def test_stateless_streams(spark, split, tmp_path):
     every = split[1]
     key = ("table", "topic", "partition", "offset")
