@@ -1,12 +1,16 @@
-"""Periods and erasure against the plain-Python model, and the rules they promise."""
+"""Periods, erasure and refreshed documents against the plain-Python model, and the rules they promise."""
 
 import json
 import os
 
+from pyspark.sql import functions as F
 
+
+from cdcflow.plans.denormalize import denormalize
 from cdcflow.plans.erasure import erase_removed_persons
 from cdcflow.plans.history import person_address_history
 from cdcflow.plans.profiles import profiles
+from cdcflow.plans.refresh import BUCKETS, refresh, refresh_person_documents, store_documents, stored_documents
 from cdcflow.plans.tables import LogFolder
 from tests import model
 from tests.conftest import data_root, parsed
@@ -92,3 +96,35 @@ def test_erased_persons_leave_the_logs_and_nothing_else_changes(spark, tmp_path)
     assert not any(r["erased"] for r in erase_removed_persons(spark, once, str(tmp_path / "twice")).collect())
     documents = lambda logs: {r["key"]: (parsed(r["document"]), r["address_count"]) for r in profiles(LogFolder(spark, logs)).collect()}
     assert documents(once) == documents(folder)
+
+
+def plain_documents(rows):
+    return {r["key"]: (json.dumps([without_nulls(a) for a in parsed(r["document"]).pop("addresses")], sort_keys=True),
+                       json.dumps({k: v for k, v in without_nulls(parsed(r["document"])).items() if k != "addresses"}, sort_keys=True), r["address_count"]) for r in rows}
+
+
+def test_refreshed_documents_equal_a_full_rebuild(spark, tmp_path):
+    folder = os.path.join(data_root(), "odd")
+    new = plain_documents(denormalize(LogFolder(spark, folder)).collect())
+    cuts = ["2024-07-01T00:00:00Z", "2025-06-10T00:00:00Z", None]
+    old = plain_documents(denormalize(LogFolder(spark, folder, as_of=cuts[0])).collect())
+
+    once = str(tmp_path / "once")
+    changes = {r["key"]: r["change"] for r in refresh_person_documents(spark, folder, cuts[0], once).collect()}
+    kind = lambda k: "added" if k not in old else "removed" if k not in new else "changed"
+    assert changes == {k: kind(k) for k in old.keys() | new.keys() if old.get(k) != new.get(k)}
+    assert set(changes.values()) == {"added", "removed", "changed"}
+    assert plain_documents(stored_documents(spark, once).collect()) == new
+
+    files = lambda store: {os.path.join(d, f) for d, _, names in os.walk(store) for f in names if f.endswith(".parquet")}
+    before = files(once)
+    assert refresh(spark, folder, once, cuts[0]).count() == 0 and files(once) == before
+
+    steps = str(tmp_path / "steps")
+    store_documents(denormalize(LogFolder(spark, folder, as_of=cuts[0])), steps)
+    refresh(spark, folder, steps, cuts[0], cuts[1])
+    before = files(steps)
+    late = refresh(spark, folder, steps, cuts[1]).select(F.pmod(F.xxhash64("key"), F.lit(BUCKETS)).alias("bucket"))
+    written = {f.split("bucket=")[1].split("/")[0] for f in files(steps) - before}
+    assert written == {str(r["bucket"]) for r in late.collect()} and 0 < len(written) < BUCKETS
+    assert plain_documents(stored_documents(spark, steps).collect()) == new
