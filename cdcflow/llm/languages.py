@@ -26,6 +26,8 @@ SAMPLE_DOCS = 200
 #: Long texts are parsed in stretches of so many symbols, many stretches at a time.
 STRETCH = 1024
 LANES = 4096
+#: Letters written with one symbol, and values of a digit of the others.
+SINGLE, DIGITS = 240, 250
 UNDETERMINED = "und"
 _BREAK = np.uint32(1 << 31)
 
@@ -62,7 +64,8 @@ def suffix_automaton(text: list[int]) -> list[dict[int, int]]:
 class CrossParser:
     """Suffix automata of several languages as one table of moves.
 
-    Symbol 0 is the space between words, 1 a letter that no sample has, the last one padding.
+    Symbol 0 is the space between words, 1 a letter that no sample has, the last one padding. Letters
+    beyond the first `SINGLE` of all samples are written with three symbols: a mark and two digits.
     """
 
     def __init__(self, samples: dict[str, str]) -> None:
@@ -72,10 +75,11 @@ class CrossParser:
         for code in range(0x250):
             self.symbol_of[code] = chr(code).isalpha()
         self.symbol_of[0x250:] = 1
-        letters = letters[:250]
+        self.wide = np.zeros(0x110000, np.uint32)  # number of a letter that takes three symbols, from 1
         for i, c in enumerate(letters):
-            self.symbol_of[ord(c)] = i + 2
-        self.width = len(letters) + 3
+            self.symbol_of[ord(c)] = i + 2 if i < SINGLE else SINGLE + 2 + (i - SINGLE) // DIGITS**2
+            self.wide[ord(c)] = max(0, i - SINGLE + 1)
+        self.width = len(letters) + 3 if len(letters) <= SINGLE else 256
         tables, self.roots, base = [], [], 0
         for language in self.languages:
             edges = suffix_automaton(self.symbols([samples[language]])[0][:SAMPLE_SYMBOLS].tolist())
@@ -95,7 +99,13 @@ class CrossParser:
         """Each text as symbols, with one space between words."""
         out = []
         for text in texts:
-            s = self.symbol_of[np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), np.uint32)]
+            codes = np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), np.uint32)
+            s, wide = self.symbol_of[codes], self.wide[codes]
+            if wide.any():
+                at = np.flatnonzero(wide)
+                s = np.repeat(s, np.where(wide, 3, 1))
+                first, number = at + 2 * np.arange(len(at)), wide[at] - 1
+                s[first + 1], s[first + 2] = number // DIGITS % DIGITS + 2, number % DIGITS + 2
             gap = s == 0
             out.append(s[~(gap & np.concatenate([[True], gap[:-1]]))])
         return out

@@ -264,6 +264,17 @@ def test_languages(spark):
     assert found[92][0] == "aa"
 
 
+def test_languages_with_many_letters():
+    letters = {"xa": [chr(0x4E00 + i) for i in range(600)], "xb": [chr(0x5E00 + i) for i in range(600)]}
+    r = random.Random(6)
+    made = lambda lang, n: "".join(r.choice(letters[lang]) for _ in range(n))
+    parser = languages.CrossParser({lang: made(lang, 6000) + "abc" for lang in letters})
+    assert len({tuple(s.tolist()) for s in parser.symbols([c for both in letters.values() for c in both])}) == 1200
+    for lang, column in (("xa", 0), ("xb", 1)):
+        counts = parser.phrases([made(lang, 200)])[0]
+        assert counts[column] < counts[1 - column]
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     items = spark.createDataFrame([], "item_id long, text string")
