@@ -43,8 +43,12 @@ def boilerplate(pages: DataFrame, site: Column, text: Column, max_share: float =
     return per_site.select("site", F.transform(over, lambda x: x["line"]).alias("lines")).filter(F.size("lines") > 0)
 
 
-def without_boilerplate(docs: DataFrame, site: str = "source", max_share: float = MAX_SHARE, min_pages: int = MIN_PAGES) -> DataFrame:
-    """All documents with `text` freed from boilerplate lines; `n_chars`, if there, follows the text."""
+def without_boilerplate(docs: DataFrame, site: str = "source", max_share: float = MAX_SHARE, min_pages: int = MIN_PAGES, max_loss: float = 1.0) -> DataFrame:
+    """All documents with `text` freed from boilerplate lines; `n_chars`, if there, follows the text.
+
+    A document that would lose more than `max_loss` of its characters stays whole: boilerplate frames a text, so one that
+    consists of frequent lines is rather one of many near copies, which a search for near duplicates reduces to one.
+    """
     lines = boilerplate(docs, docs[site], docs["text"], max_share, min_pages)
     lines = lines.select("site", "lines", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("part"))
     rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), docs[site].alias("site_of_doc"), F.pmod(F.xxhash64(docs["text"]), F.lit(SPREAD)).cast("int").alias("part_of_doc"))
@@ -52,5 +56,8 @@ def without_boilerplate(docs: DataFrame, site: str = "source", max_share: float
     kept = F.array_join(F.filter(F.split("doc.text", "\n", -1), lambda x: ~(x.rlike(WORD) & F.array_contains("lines", _line_hash(x)))), "\n")
     text = F.when(F.col("lines").isNull(), F.col("doc.text")).otherwise(kept)
     out = joined.select("doc", text.alias("new_text"))
+    if max_loss < 1:
+        whole = F.length("new_text") < F.length("doc.text") * (1 - max_loss)
+        out = out.select("doc", F.when(whole, F.col("doc.text")).otherwise(F.col("new_text")).alias("new_text"))
     changed = {"text": out["new_text"], "n_chars": F.length(out["new_text"]).cast(docs.schema["n_chars"].dataType)} if "n_chars" in docs.columns else {"text": out["new_text"]}
     return out.select(*[changed.get(c, out["doc"][c]).alias(c) for c in docs.columns])

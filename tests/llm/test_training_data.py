@@ -87,12 +87,15 @@ def test_lines_of_a_site(spark):
 def test_one_of_many_copies_stays_whole(spark, tmp_path):
     page = lambda seed: "\n".join(prose(12, seed + i) + " the of and" for i in range(8))
     rows = [(i, page(9000) if i < 10 else page(100 * i) + "\nsame on all other pages", "xx", "s", 0, "x") for i in range(40)]
+    near = lambda i: page(5000) + f"\nown words of copy {i}"
+    rows += [(i, near(i), "xx", "s", 0, "x") for i in range(40, 50)]
     spark.createDataFrame(rows, SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([(1, prose(30, 7))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     whole = defaultdict(dict)
     for r in corpus_pipeline.run(spark, str(tmp_path)).collect():
         whole[r.doc_id][r.piece] = r.text
-    assert {i: "".join(t for _, t in sorted(x.items())) for i, x in whole.items()} == {0: page(9000), **{i: page(100 * i) for i in range(10, 40)}}
+    assert {i: "".join(t for _, t in sorted(x.items())) for i, x in whole.items()} == {
+        0: page(9000), **{i: page(100 * i) for i in range(10, 40)}, 40: near(40)}
 
 
 def test_url_rules(spark):
