@@ -14,8 +14,8 @@ def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop lines that a source repeats on many documents."""
-    return lines.without_boilerplate(docs)
+    """Drop lines that a source repeats on many documents; near copies stay whole for the next stage."""
+    return lines.without_boilerplate(docs, max_loss=0.5)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
