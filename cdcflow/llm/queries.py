@@ -43,7 +43,9 @@ def drop_boilerplate_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Measures and verdict of the quality rules for every document."""
-    return quality.judged(_table(spark, folder, "documents"))
+    found = quality.judged(_table(spark, folder, "documents"))
+    first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return found.select(*first, *[c for c in found.columns if c not in first])
 
 
 def count_tokens(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
