@@ -58,6 +58,11 @@ def rows_variant(rows: Column) -> Column:
     return F.to_variant_object(rows)
 
 
+def spread(id_: Column | str, *place: Column | str) -> Column:
+    """An id to join on, with a text that is no id in place of NULL, so that rows without one meet in no single task."""
+    return F.coalesce(col_(id_), F.concat(F.lit("\x00"), *[F.coalesce(col_(p).cast("string"), F.lit("")) for p in place]))
+
+
 def empty_rows() -> Column:
     return F.array().cast(f"array<{ROW_TYPE}>")
 

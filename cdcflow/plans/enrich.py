@@ -114,7 +114,7 @@ def dangling_links(spark: SparkSession, logs_dir: str) -> DataFrame:
     links = logs.current(LINKS).select("key", R.member("cols", PERSON_ID).alias("personid"))
     persons = logs.current(PERSONS).select(F.col("key").alias("_pk"), F.lit(True).alias("_p"))
     addresses = logs.current(ADDRESSES).select(F.col("key").alias("_ak"), F.lit(True).alias("_a"))
-    j = links.join(persons, F.col("personid") == F.col("_pk"), "left").join(
+    j = links.join(persons, R.spread("personid", "key") == F.col("_pk"), "left").join(
         addresses, F.col("key") == F.col("_ak"), "left"
     )
     out = j.select(

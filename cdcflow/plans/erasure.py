@@ -47,8 +47,7 @@ def erase_removed_persons(spark: SparkSession, logs_dir: str, target: str | None
     }
     for table, (subject, removed) in subjects.items():
         records = distinct_records(decode(logs.raw(table).withColumn("stored", F.col("value")))).where(~F.col("corrupt"))
-        # Records of no one are spread over all tasks by a text that is no id.
-        found = records.withColumn("subject", F.coalesce(subject, F.concat(F.lit("\x00"), F.col("offset").cast("string"))))
+        found = records.withColumn("subject", R.spread(subject, "offset"))
         found = found.join(removed.withColumn("gone", F.lit(True)), "subject", "left")
         erased = F.col("gone").isNotNull() & F.col("stored").isNotNull()
         found.select("key", F.when(~erased, F.col("stored")).alias("value"), "topic", "partition", "offset", "timestamp", erased.alias("erased")).write.mode(

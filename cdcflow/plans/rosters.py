@@ -101,7 +101,7 @@ def team_roster_documents(spark: SparkSession, logs_dir: str) -> DataFrame:
     """
     logs = LogFolder(spark, logs_dir)
     persons = logs.current(PERSONS).select(F.col("key").alias("pid"), F.col("cols").alias("_person"))
-    members = _roster_members(logs, keep_empty=True).join(persons, "pid", "left")
+    members = _roster_members(logs, keep_empty=True).withColumn("pid", R.spread("pid", "team", "pos")).join(persons, "pid", "left")
     person_v = F.coalesce(F.to_variant_object(F.col("_person")), F.parse_json(F.lit("null")))
     element = F.when(F.col("pos").isNotNull(), F.struct("pos", R.with_member("cols", "person", person_v).alias("m")))
     grouped = members.groupBy(F.col("team").alias("key")).agg(
