@@ -213,6 +213,36 @@ def test_main_text():
     assert html.main_text(None) == html.main_text("") == ""
 
 
+def test_article_keeps_links_and_text_behind_open_buttons():
+    assert html.main_text("<article><p>One.</p><p><a href=x>A linked paragraph</a></p><p>Two.</p></article>") == "One.\nA linked paragraph\nTwo."
+    assert html.main_text("<article><p>One.</p><button>Go<p>Two.</p><select><option>x</select><p>Three.</p></article>") == "One.\nGo\nTwo.\nThree."
+    assert html.main_text("<main><p>One.</p></main><aside><article><p>Other news</p></article></aside>") == "One."
+
+
+@pytest.mark.parametrize("text", [
+    "The cat and the dog of the house were in the garden for most of the day, and it was warm.",
+    "Кошка и собака весь день сидели в саду возле старого дома, и погода была очень хорошая.",
+])
+def test_blocks_of_pages_without_an_article(text):
+    # Pages made up for the test: nothing but the text of the blocks tells the menu from the article.
+    menu = "<div><a>Home</a> <a>News</a> <a>About</a></div>"
+    page = f"""{menu}<div>Log in</div><h1>Title</h1><p>By Ann</p><p>{text}</p><p>Short.</p><p><a>One link</a></p><p>{text}</p>
+      <div>Tags</div><div>All of them</div><div><a>a</a></div><div><a>b</a></div><div><a>c</a></div><p>© us</p>"""
+    found = html.blocks(page)
+    first = html.first_labels(found)
+    assert first == [False, None, None, None, True, None, None, True, None, None, False, False, False, False]
+    assert html.final_labels(found, first) == [False, False, *[True] * 7, False, *[False] * 4]
+    assert html.main_text(page) == f"Title\nBy Ann\n{text}\nShort.\nOne link\n{text}\nTags"
+    assert html.main_text(f"{menu}<p>Short text only.</p>") == "Short text only."
+
+
+def test_pages_with_odd_rows(spark):
+    rows = [(1, "u", None, "x"), (1, "u", "<p>a", "y"), (None, None, "", None)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, text string")
+    assert sorted(map(tuple, html.extracted(pages).collect()), key=str) == [(1, "u", "", 0), (1, "u", "a", 1), (None, None, "", 0)]
+    assert html.extracted(pages.limit(0)).collect() == []
+
+
 def test_near_duplicates(docs):
     found = by_id(near_duplicates.grouped(docs, shingle=3, percent=85), "n_shingles", "component_id", "kept")
     shingles = []
