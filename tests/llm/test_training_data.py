@@ -265,8 +265,9 @@ def test_components_of_chains(spark):
 
 def test_shared_passages(docs):
     found = {r.doc_id for r in passages.shared_passages(docs).collect()}
-    assert {8, 9, 10, 13} <= found
-    assert not found & {0, 1, 2, 3, 4, 5, 6, 7, 12}
+    base = len(ODD)
+    assert {base, base + 1, base + 2, base + 5} <= found
+    assert not found & {*range(base), base + 4}
 
 
 def test_passage_repeated_more_often_than_elsewhere(spark):
@@ -287,6 +288,30 @@ def test_passages_with_other_words_between(spark):
         assert len(covered) < 140
 
 
+def test_every_shared_run_lies_in_a_passage(spark):
+    """Passages of frequent lines, overlapping passages and parts in another order, against all runs of 50 words."""
+    part = [prose(30, 100 + i) for i in range(12)]
+    own = lambda i: prose(40, 200 + i)
+    texts = [f"{own(0)} {part[1]} {part[0]} {own(1)}", *[f"{own(2 * i)} {part[0]} {part[1]} {own(2 * i + 1)}" for i in (1, 2)], f"{part[1]} {own(7)} {part[0]}"]
+    long = prose(270, 130).split()
+    texts += [" ".join(long[:200]) + own(10), " ".join(long), own(11) + " " + " ".join(long[60:])]
+    r = random.Random(9)
+    texts += [" ".join(r.choice(part) for _ in range(6)) for _ in range(40)]
+    ids = [*range(1, len(texts) + 1)]
+    rows = list(zip(ids, texts, strict=True))
+    found = passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    covered, holders = defaultdict(set), defaultdict(set)
+    for p in found:
+        assert p.doc_id != p.other_id
+        covered[p.doc_id].update(range(p.first_word, p.end_word))
+    runs = {i: [tuple(w[k : k + 50]) for k in range(len(w) - 49)] for i, w in ((i, t.split()) for i, t in rows)}
+    for i, found_runs in runs.items():
+        for run in found_runs:
+            holders[run].add(i)
+    missed = [(i, k) for i, rs in runs.items() for k, run in enumerate(rs) if len(holders[run]) > 1 and not covered[i].issuperset(range(k, k + 50))]
+    assert missed == []
+
+
 def test_languages(spark):
     texts = {"aa": "the cat and the dog of that house were in the garden ", "bb": "der hund und die katze waren nicht im garten "}
     rows = [(i, texts[lang] * 5, lang) for i, lang in enumerate(["aa", "bb"] * 10)] + [(90, None, "aa"), (91, "12 !", "bb"), (92, "The garden of that cat", None)]
