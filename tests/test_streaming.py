@@ -13,12 +13,13 @@ import pyarrow as pa
 import pyarrow.compute
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import Row
 
 from cdcflow.plans import anonymize as A
 from cdcflow.plans import changes, documents, enrich, profiles, rosters
 from cdcflow.plans import denormalize as D
 from cdcflow.plans.tables import LogFolder
-from cdcflow.streaming import published, stateless, views
+from cdcflow.streaming import processors, published, stateless, views
 from tests.conftest import data_root, parsed
 
 LOGS = ["person_log", "address_log", "person_address_log", "attribute_log", "document_log", "geo_log", "roster_log"]
@@ -305,3 +306,37 @@ def test_stream_read_logs_equals_batch_read(spark, split, tmp_path):
     assert len(out) == len(want)
     assert {tuple(r[k] for k in key): (r["key"], r["value"]) for r in out} == \
         {tuple(r[k] for k in key): (r["key"], r["value"]) for r in want}
+
+
+class _CountedState:
+    """Stands in for the state store and counts its calls."""
+
+    def __init__(self):
+        self.value, self.calls = None, 0
+
+    def getValueState(self, name, schema):
+        return self
+
+    def get(self):
+        self.calls += 1
+        return self.value
+
+    def update(self, value):
+        self.calls += 1
+        self.value = value
+
+
+@pytest.mark.parametrize("processor, change, gone", [
+    (processors.LatestRowProcessor(["table", "key"]), lambda k: Row(table="t", key=k, offset=1, valid=True, live=True, row="{}"),
+     lambda k: Row(table="t", key=k, offset=2, valid=True, live=False, row=None)),
+])
+def test_keys_of_a_group_share_their_state_calls(processor, change, gone):
+    state, keys = _CountedState(), [f"kéy \"{i}\"" for i in range(500)]
+    processor.init(state)
+    run = lambda rows: list(processor.handleInputRows((3,), iter(rows), None))
+    assert len(run([change(k) for k in keys])) == 500
+    assert state.calls == 2
+    assert run([change(k) for k in keys]) == []  # repeated records change nothing
+    assert [r.version for r in run([gone(keys[7]), change(keys[7]), change(keys[8])])] == [2]
+    assert run([gone(keys[7])]) == []
+    assert state.calls == 8
