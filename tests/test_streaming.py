@@ -329,6 +329,10 @@ class _CountedState:
 @pytest.mark.parametrize("processor, change, gone", [
     (processors.LatestRowProcessor(["table", "key"]), lambda k: Row(table="t", key=k, offset=1, valid=True, live=True, row="{}"),
      lambda k: Row(table="t", key=k, offset=2, valid=True, live=False, row=None)),
+    (processors.ChildProcessor("link", ["link"], 1), lambda k: Row(child=k, side="link", offset=1, valid=True, live=True, parent="P", parts=["{}"]),
+     lambda k: Row(child=k, side="link", offset=2, valid=True, live=False, parent=None, parts=None)),
+    (processors.CollectProcessor(True), lambda k: Row(parent=k, kind="parent", child=None, parts=["{}"], offset=1, valid=True, live=True),
+     lambda k: Row(parent=k, kind="parent", child=None, parts=[None], offset=2, valid=True, live=False)),
 ])
 def test_keys_of_a_group_share_their_state_calls(processor, change, gone):
     state, keys = _CountedState(), [f"kéy \"{i}\"" for i in range(500)]
