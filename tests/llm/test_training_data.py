@@ -341,3 +341,13 @@ def test_empty_tables(spark):
         near_duplicates.grouped(none), passages.shared_passages(none), languages.predicted(none, languages.learned(none)),
     ):
         assert frame.count() == 0
+
+
+def test_fuzzy_passage_whose_seeds_lie_singly_in_other_documents(spark):
+    # Made-up words: two documents share four lines, a different word after each; each line also stands alone in a lower and a higher document.
+    line = lambda name, n=30: " ".join(f"{name}x{i}" for i in range(n))
+    shared = [line(f"shared{k}") for k in "abcd"]
+    rows = [(50 + d, " ".join([line(f"before{d}"), *(f"{text} odd{d}n{i}" for i, text in enumerate(shared)), line(f"after{d}")])) for d in range(2)]
+    rows += [(d + k, f"{line(f'own{d}n{k}')} {text} {line(f'more{d}n{k}')}") for d in (1, 90) for k, text in enumerate(shared)]
+    found = passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string"), every_partner=True).collect()
+    assert sorted((r["doc_id"], r["other_id"], r["first_word"], r["end_word"], r["n_same"]) for r in found) == [(50, 51, 30, 153, 120), (51, 50, 30, 153, 120)]
