@@ -1,9 +1,12 @@
 """Files of token ids: every token, place and checksum against the tokenizer itself. All texts are made up for the test."""
 
+import json
 import os
+import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -54,6 +57,57 @@ def test_long_texts_are_cut_at_white_space(monkeypatch):
         assert [w for p in pieces for w in p.split()] == text.split()
 
 
+def test_words_are_encoded_once_whatever_case_and_signs_they_stand_in(monkeypatch):
+    asked = []
+
+    class Recorded:
+        def __init__(self, found):
+            self.found, self.model = found, self
+
+        def tokenize(self, word):
+            asked.append(word)
+            return self.found.model.tokenize(word)
+
+        def encode_batch_fast(self, words, **options):
+            asked.extend(words)
+            return self.found.encode_batch_fast(words, **options)
+
+    with open(MODEL, encoding="utf-8") as file:
+        content = file.read()
+    found = Tokenizer.from_str(content)
+    monkeypatch.setattr("tokenizers.Tokenizer.from_str", lambda _: Recorded(found))
+    monkeypatch.setattr(token_files.TaskContext, "get", lambda: type("Task", (), {"partitionId": lambda self: 0})())
+    token_files._word_encoder.cache_clear()
+    texts = ["Stone, stone. STONE; stone", "stone! Stone: river, River."]
+    batch = pa.RecordBatch.from_pydict({"doc_id": [1, 2], "text": texts})
+    (file,) = token_files._files(content, 1, 1 << 20, iter([batch]))
+    token_files._word_encoder.cache_clear()
+    content = TokenFile(file["content"][0].as_buffer())
+    assert content.between(0, content.tokens).tolist() == [i for t in texts for i in [*found.encode(t, add_special_tokens=False).ids, 1]]
+    assert sorted(asked) == ["!", ",", ".", ":", ";", "river", "stone"]
+
+
+@pytest.mark.parametrize("change", ["none", "cased", "joined signs", "added letters"])
+def test_words_in_any_surroundings(change):
+    with open(MODEL, encoding="utf-8") as file:
+        spec = json.load(file)
+    if change == "cased":
+        spec["normalizer"] = None
+    elif change == "joined signs":
+        spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"] = r"\S+"
+    elif change == "added letters":
+        spec["added_tokens"].append(spec["added_tokens"][0] | {"id": 49408, "content": "stop"})
+    tokenizer = json.dumps(spec)
+    # Made-up texts of pieces that tokenizers treat in a special way, among them letters that only join a mark in lower case.
+    parts = ["H\u0331", "h\u0331", "I\u0307", "=\u0338", "E\u0301", "\u03a3", "\u212a", "'S", "'", "'re", "'LL", "Stop", "stop", "x", "X", "12", "_", "...", "-", " ", "\t",
+             "\x1c", "\x00", "\u00a0", "\u00df", "<|endoftext|>", "<|EndOfText|>", "<|", "|>", "endoftext", "\u65e5\u672c", "\U0001f600"]
+    rng = random.Random(5)
+    texts = ["".join(rng.choices(parts, k=rng.randrange(12))) for _ in range(4000)] + [None, ""]
+    ids, ends = token_files._word_encoder(tokenizer)(pa.array(texts)[7:])
+    model = Tokenizer.from_str(tokenizer)
+    assert [i.tolist() for i in np.split(ids, ends)[:-1]] == [model.encode(t or "", add_special_tokens=False).ids for t in texts[7:]]
+
+
 def test_empty_table_and_missing_setting(spark, tmp_path, monkeypatch):
     spark.createDataFrame([], "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
     assert write_and_read_tokens(spark, str(tmp_path), MODEL).count() == 0
