@@ -3,6 +3,7 @@
 import json
 import os
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -87,6 +88,53 @@ def test_words_are_encoded_once_whatever_case_and_signs_they_stand_in(monkeypatc
     assert sorted(asked) == ["!", ",", ".", ":", ";", "river", "stone"]
 
 
+def test_only_words_that_come_again_stay_remembered(monkeypatch):
+    with open(MODEL, encoding="utf-8") as file:
+        content = file.read()
+    model, asked = Tokenizer.from_str(content), []
+
+    class Recorded:
+        def __init__(self):
+            self.model = self
+
+        def tokenize(self, word):
+            asked.append(word)
+            return model.model.tokenize(word)
+
+        def encode_batch_fast(self, words, **options):
+            return model.encode_batch_fast(words, **options)
+
+    monkeypatch.setattr("tokenizers.Tokenizer.from_str", lambda _: Recorded())
+    monkeypatch.setattr(token_files, "_REMEMBERED", 20_000)
+    token_files._word_encoder.cache_clear()
+    encode = token_files._word_encoder(content)
+    token_files._word_encoder.cache_clear()
+    rng = random.Random(7)
+    made = lambda n: ["".join(rng.choices("abcdefghij", k=9)) for _ in range(n)]  # made-up words
+    once = [" ".join(["stone", *made(60)]) for _ in range(6)]
+    often = made(110)
+    asked_first = None
+    for i, text in enumerate([*once, once[0], *[" ".join(rng.sample(often, 80)) for _ in range(20)], *once]):
+        ids, ends = encode(pa.array([text]))
+        assert ids.tolist() == model.encode(text, add_special_tokens=False).ids and ends.tolist() == [len(ids)]
+        if i == len(once):
+            asked_first = list(asked)
+    assert asked_first.count("stone") == 1 and asked_first.count(once[0].split()[1]) == 2
+
+
+def test_reading_takes_little_memory_however_much_a_file_holds():
+    ids = np.random.default_rng(5).integers(0, 50_000, 3 << 20).astype(np.uint32)
+    sizes = [1 << 10] * (2 << 10) + [1 << 20]
+    batch = pa.RecordBatch.from_pydict({"content": pa.array([packed_file(0, 0, list(range(len(sizes))), sizes, ids)], pa.binary())})
+    tracemalloc.start()
+    (found,) = token_files._documents(False, iter([batch]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    ends = np.cumsum(sizes)
+    assert found["ids_crc32"].to_pylist() == [zlib.crc32(i.tobytes()) for i in np.split(ids, ends[:-1])]
+    assert peak < 40 << 20
+
+
 @pytest.mark.parametrize("change", ["none", "cased", "joined signs", "added letters"])
 def test_words_in_any_surroundings(change):
     with open(MODEL, encoding="utf-8") as file:
